@@ -1,0 +1,4 @@
+SELECT account_type, CAST(count(*) AS BIGINT) AS accounts, CAST(sum(txn_count) AS BIGINT) AS txns,
+       CAST(sum(total_credit) AS DECIMAL(32,2)) AS credits, CAST(sum(total_debit) AS DECIMAL(32,2)) AS debits,
+       CAST(sum(total_credit) - sum(total_debit) AS DECIMAL(33,2)) AS net_flow
+FROM account_mart GROUP BY account_type ORDER BY net_flow DESC, account_type NULLS FIRST

@@ -1,0 +1 @@
+SELECT DISTINCT ingest_date, year, month FROM clean_txn

@@ -1,0 +1,4 @@
+, c AS (SELECT category, CAST(sum(total_amount) AS DECIMAL(32,2)) AS total FROM category_monthly GROUP BY category)
+SELECT category, total,
+       round(100.0 * CAST(total AS DOUBLE) / sum(CAST(total AS DOUBLE)) OVER (), 2) AS pct_of_total
+FROM c ORDER BY total DESC, category NULLS FIRST

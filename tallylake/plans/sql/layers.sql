@@ -148,7 +148,7 @@ monthly_spend AS (
 ),
 category_monthly AS (
   SELECT year, month, category, count(*) AS txn_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
-         CAST((2 * sum(amount * 100) + count(*)) // (2 * count(*)) / 100 AS DECIMAL(13,2)) AS avg_amount,
+         CAST(CAST((2 * CAST(sum(amount * 100) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(13,2)) AS avg_amount,
          max(amount) AS max_amount
   FROM fact GROUP BY year, month, category
 ),
@@ -166,6 +166,6 @@ enriched_investments AS (
 portfolio AS (
   SELECT customer_id, segment, product, count(*) AS num_trades, CAST(sum(units) AS BIGINT) AS total_units,
          CAST(sum(units * price) AS DECIMAL(33,2)) AS total_invested,
-         CAST((2 * sum(price * 100) + count(*)) // (2 * count(*)) / 100 AS DECIMAL(13,2)) AS avg_price
+         CAST(CAST((2 * CAST(sum(price * 100) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(13,2)) AS avg_price
   FROM enriched_investments GROUP BY customer_id, segment, product
 )

@@ -1,0 +1,4 @@
+SELECT year, month, CAST(count(*) AS BIGINT) AS txns,
+       CAST(sum(CASE WHEN txn_type = 'DEBIT' THEN amount END) AS DECIMAL(22,2)) AS debit_total,
+       CAST(sum(CASE WHEN txn_type = 'CREDIT' THEN amount END) AS DECIMAL(22,2)) AS credit_total
+FROM fact GROUP BY year, month ORDER BY year, month

@@ -1,0 +1,8 @@
+, p AS (
+  SELECT segment, product, CAST(count(DISTINCT customer_id) AS BIGINT) AS investors,
+         CAST(sum(num_trades) AS BIGINT) AS trades, CAST(sum(total_invested) AS DECIMAL(38,2)) AS invested
+  FROM portfolio GROUP BY segment, product
+)
+SELECT segment, product, investors, trades, invested,
+       CAST(rank() OVER (PARTITION BY segment ORDER BY invested DESC) AS INTEGER) AS rank_in_segment
+FROM p ORDER BY segment NULLS FIRST, rank_in_segment, product NULLS FIRST

@@ -1,0 +1,4 @@
+SELECT segment, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+       CAST(sum(total_debit) AS DECIMAL(32,2)) AS total_spend,
+       round(CAST(sum(total_debit) AS DOUBLE) / count(DISTINCT customer_id), 2) AS spend_per_customer
+FROM monthly_spend GROUP BY segment ORDER BY spend_per_customer DESC, segment NULLS FIRST

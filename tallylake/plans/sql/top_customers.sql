@@ -1,0 +1,3 @@
+SELECT customer_id, segment, CAST(sum(total_debit) AS DECIMAL(32,2)) AS total_spend, CAST(sum(txn_count) AS BIGINT) AS txns
+FROM monthly_spend GROUP BY customer_id, segment
+ORDER BY total_spend DESC, customer_id, segment NULLS FIRST LIMIT 10
