@@ -398,3 +398,29 @@ def period_segment_volume(spark, folder):
 def period_top_customers_from_mart(spark, folder):
     lake, _ = shared_lake(spark, folder)
     return reports.period_top_customers_from_mart(read_table(spark, lake, "monthly_spend_by_customer"))
+
+
+# ------------------------------------------------------------- streaming
+
+def stream_curated_refresh(spark, folder, first_batches: int = 1):
+    """Keep the monthly mart current from the stored-row stream while batches load.
+
+    The first ``first_batches`` batches load, the stream drains them and
+    stops; the remaining batches load and the stream restarts from its
+    checkpoint.  Returns the mart as the stream left it.
+    """
+    from tallylake.streaming.monthly_mart import start_monthly_mart_stream
+
+    L = _layers(spark, folder)
+    lake = new_lake(spark, "mart-stream")
+    checkpoint = f"{lake}/_stream_checkpoints/monthly_mart"
+    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    dates = batch_dates(L.txn_feed)
+    cut = dates[min(first_batches, len(dates)) - 1] if dates else None
+    load_transaction_batches(spark, lake, L.txn_feed, until=cut)
+    start_monthly_mart_stream(spark, lake, checkpoint).awaitTermination()
+    load_transaction_batches(spark, lake, L.txn_feed)
+    start_monthly_mart_stream(spark, lake, checkpoint).awaitTermination()
+    return read_table(spark, lake, "monthly_spend_by_customer").select(
+        "year", "month", "customer_id", "segment", "txn_count", "total_debit", "total_credit", "net_flow"
+    )

@@ -156,53 +156,79 @@ def load_transaction_batches(
     ``quarantine_written``, ``data_written`` and ``ledger_written``, for
     progress reporting or to stop a run deliberately.
     """
-    if not table_exists(spark, lake, "accounts"):
-        raise StageOrderError("dimensions must be refreshed before transactions are loaded")
-    accounts = read_table(spark, lake, "accounts").select("account_id")
+    accounts = clean_account_keys(spark, lake)
     done = ledger_table.recorded(spark, lake, "transactions")
     todo = pending_dates(batch_dates(txn_feed), set() if replay else set(done), until)
-    target = table_path(lake, "transactions")
     batch_rows, month_rows = [], []
     for d in todo:
         raw = txn_feed.where(F.col("ingest_date") == F.lit(d))
-        chk = transactions.check_transactions(raw, accounts, **join_opts)
-        checked = chk.checked.persist(StorageLevel.MEMORY_AND_DISK)
+        b, m = load_batch(spark, lake, raw, d, accounts, after_step, **join_opts)
+        batch_rows.append(b)
+        month_rows.extend(m)
+    return LoadReport(
+        spark.createDataFrame(batch_rows, RECONCILIATION_SCHEMA),
+        spark.createDataFrame(month_rows, MONTH_IMPACT_SCHEMA),
+    )
+
+
+def clean_account_keys(spark: SparkSession, lake: str) -> DataFrame:
+    """Account ids of the clean accounts table; transactions are checked against them."""
+    if not table_exists(spark, lake, "accounts"):
+        raise StageOrderError("dimensions must be refreshed before transactions are loaded")
+    return read_table(spark, lake, "accounts").select("account_id")
+
+
+def load_batch(
+    spark: SparkSession,
+    lake: str,
+    raw: DataFrame,
+    d: str,
+    accounts: DataFrame,
+    after_step: Callable[[str, str], None] | None = None,
+    **join_opts,
+) -> tuple[tuple, list[tuple]]:
+    """Validate, quarantine, clean and merge the rows of batch ``d``; record it last.
+
+    Returns the batch's reconciliation row and its per-month impact rows.
+    """
+    target = table_path(lake, "transactions")
+    chk = transactions.check_transactions(raw, accounts, **join_opts)
+    checked = chk.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = reconcile(raw, checked, ["ingest_date"]).collect()
+        s = stats[0].asDict() if stats else {"rows_read": 0, "duplicates": 0, "rejected": 0, "valid": 0}
+        replace_table(chk.rejected.drop("ingest_date"), f"{table_path(lake, 'rejected_transactions')}/ingest_date={d}")
+        _notify(after_step, d, "quarantine_written")
+        clean = transactions.clean_transactions(checked)
+        months = month_list(clean)
+        stored_keys = read_months(spark, lake, "transactions", months).select("txn_id", "year", "month")
+        new = transactions.new_rows(clean, stored_keys).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            stats = reconcile(raw, checked, ["ingest_date"]).collect()
-            s = stats[0].asDict() if stats else {"rows_read": 0, "duplicates": 0, "rejected": 0, "valid": 0}
-            replace_table(chk.rejected.drop("ingest_date"), f"{table_path(lake, 'rejected_transactions')}/ingest_date={d}")
-            _notify(after_step, d, "quarantine_written")
-            clean = transactions.clean_transactions(checked)
-            months = month_list(clean)
-            stored_keys = read_months(spark, lake, "transactions", months).select("txn_id", "year", "month")
-            new = transactions.new_rows(clean, stored_keys).persist(StorageLevel.MEMORY_AND_DISK)
             valid_by_month = count_by_month(clean)
             new_by_month = count_by_month(new)
             n_new = sum(new_by_month.values())
             if n_new:
                 append_months(new, target)
-            new.unpersist()
-            _notify(after_step, d, "data_written")
-            stored_by_month = count_by_month(
-                read_months(spark, lake, "transactions", months).where(F.col("ingest_date") == F.lit(d))
-            )
-            ledger_table.record(
-                spark, lake, "transactions",
-                [(d, s["rows_read"], sum(stored_by_month.values()), sorted(stored_by_month))],
-            )
-            _notify(after_step, d, "ledger_written")
         finally:
-            checked.unpersist()
-        valid = s["valid"]
-        ok = s["rows_read"] == valid + s["rejected"] + s["duplicates"]
-        batch_rows.append((d, s["rows_read"], s["duplicates"], s["rejected"], valid, n_new, valid - n_new, ok))
-        for (y, m), v in sorted(valid_by_month.items()):
-            nn = new_by_month.get((y, m), 0)
-            month_rows.append((d, y, m, v, nn, v - nn))
-    return LoadReport(
-        spark.createDataFrame(batch_rows, RECONCILIATION_SCHEMA),
-        spark.createDataFrame(month_rows, MONTH_IMPACT_SCHEMA),
-    )
+            new.unpersist()
+        _notify(after_step, d, "data_written")
+        stored_by_month = count_by_month(
+            read_months(spark, lake, "transactions", months).where(F.col("ingest_date") == F.lit(d))
+        )
+        ledger_table.record(
+            spark, lake, "transactions", [(d, s["rows_read"], sum(stored_by_month.values()), sorted(stored_by_month))]
+        )
+        _notify(after_step, d, "ledger_written")
+    finally:
+        checked.unpersist()
+    valid = s["valid"]
+    ok = s["rows_read"] == valid + s["rejected"] + s["duplicates"]
+    batch_row = (d, s["rows_read"], s["duplicates"], s["rejected"], valid, n_new, valid - n_new, ok)
+    month_rows = []
+    for (y, m), v in sorted(valid_by_month.items()):
+        nn = new_by_month.get((y, m), 0)
+        month_rows.append((d, y, m, v, nn, v - nn))
+    return batch_row, month_rows
 
 
 def _notify(hook, d, step):
