@@ -144,33 +144,115 @@ def load_transaction_batches(
     until: str | None = None,
     replay: bool = False,
     after_step: Callable[[str, str], None] | None = None,
+    each_batch: bool = False,
     **join_opts,
 ) -> LoadReport:
-    """Load every pending transaction batch, oldest first, into the transformed table.
-
-    Per batch: validate against the clean accounts, replace the batch's
-    quarantine, clean, insert the rows whose ``(txn_id, year, month)`` is not
-    stored yet (reading only the batch's months), then record the batch in
-    the ledger.  ``replay`` processes recorded batches again; it stores
-    nothing new.  ``after_step(ingest_date, step)`` is called after the steps
-    ``quarantine_written``, ``data_written`` and ``ledger_written``, for
-    progress reporting or to stop a run deliberately.
+    """Load every pending transaction batch into the month-partitioned transformed table.
+
+    Batches are validated against the clean accounts, their quarantine is
+    replaced, and clean rows are merged insert-only: a row is stored unless
+    its ``(txn_id, year, month)`` is already stored, and among pending batches
+    the oldest one that sent a key stores it, exactly as loading them one by
+    one oldest first.  Only the months the batches touch are read and
+    appended to.  Ledger records are written after the data.
+
+    By default all pending batches go through one set of Spark jobs (one scan
+    of the feed, one anti-join against the stored keys, one append);
+    ``each_batch`` loads and records them one at a time instead.  ``replay``
+    processes recorded batches again and stores nothing new.
+    ``after_step(ingest_date, step)`` is called after ``quarantine_written``,
+    ``data_written`` and ``ledger_written``, for progress reporting or to stop
+    a run deliberately.
     """
     accounts = clean_account_keys(spark, lake)
     done = ledger_table.recorded(spark, lake, "transactions")
     todo = pending_dates(batch_dates(txn_feed), set() if replay else set(done), until)
     batch_rows, month_rows = [], []
-    for d in todo:
-        raw = txn_feed.where(F.col("ingest_date") == F.lit(d))
-        b, m = load_batch(spark, lake, raw, d, accounts, after_step, **join_opts)
-        batch_rows.append(b)
-        month_rows.extend(m)
+    if each_batch:
+        for d in todo:
+            raw = txn_feed.where(F.col("ingest_date") == F.lit(d))
+            b, m = load_batch(spark, lake, raw, d, accounts, after_step, **join_opts)
+            batch_rows.append(b)
+            month_rows.extend(m)
+    elif todo:
+        raw = txn_feed.where(F.col("ingest_date").isin(todo))
+        batch_rows, month_rows = load_batches(spark, lake, raw, todo, accounts, after_step, **join_opts)
     return LoadReport(
         spark.createDataFrame(batch_rows, RECONCILIATION_SCHEMA),
         spark.createDataFrame(month_rows, MONTH_IMPACT_SCHEMA),
     )
 
 
+def load_batches(
+    spark: SparkSession,
+    lake: str,
+    raw: DataFrame,
+    dates: list[str],
+    accounts: DataFrame,
+    after_step: Callable[[str, str], None] | None = None,
+    **join_opts,
+) -> tuple[list[tuple], list[tuple]]:
+    """Load the rows of several batches in one pass; returns reconciliation and month impact rows."""
+    target = table_path(lake, "transactions")
+    chk = transactions.check_transactions(raw, accounts, **join_opts)
+    checked = chk.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = {r["ingest_date"]: r.asDict() for r in reconcile(raw, checked, ["ingest_date"]).collect()}
+        write_quarantine(chk.rejected, table_path(lake, "rejected_transactions"))
+        for d in dates:
+            _notify(after_step, d, "quarantine_written")
+        clean = transactions.clean_transactions(checked)
+        valid_by = _counts(clean, ["ingest_date", "year", "month"])
+        months = sorted({(y, m) for _, y, m in valid_by})
+        stored_keys = read_months(spark, lake, "transactions", months).select("txn_id", "year", "month")
+        new = transactions.new_rows(transactions.stored_rows_of(clean), stored_keys)
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            new_by = _counts(new, ["ingest_date", "year", "month"])
+            if new_by:
+                append_months(new, target)
+        finally:
+            new.unpersist()
+        for d in dates:
+            _notify(after_step, d, "data_written")
+        stored_by = _counts(
+            read_months(spark, lake, "transactions", months).where(F.col("ingest_date").isin(dates)),
+            ["ingest_date", "year", "month"],
+        )
+    finally:
+        checked.unpersist()
+    entries = []
+    for d in dates:
+        s = stats.get(d, {"rows_read": 0})
+        stored_months = sorted((y, m) for dd, y, m in stored_by if dd == d)
+        entries.append((d, s["rows_read"], sum(n for (dd, _, _), n in stored_by.items() if dd == d), stored_months))
+    ledger_table.record(spark, lake, "transactions", entries)
+    for d in dates:
+        _notify(after_step, d, "ledger_written")
+    batch_rows, month_rows = [], []
+    for d in dates:
+        s = stats.get(d, {"rows_read": 0, "duplicates": 0, "rejected": 0, "valid": 0})
+        n_new = sum(n for (dd, _, _), n in new_by.items() if dd == d)
+        ok = s["rows_read"] == s["valid"] + s["rejected"] + s["duplicates"]
+        batch_rows.append((d, s["rows_read"], s["duplicates"], s["rejected"], s["valid"], n_new, s["valid"] - n_new, ok))
+        for (dd, y, m), v in sorted(valid_by.items()):
+            if dd == d:
+                nn = new_by.get((dd, y, m), 0)
+                month_rows.append((d, y, m, v, nn, v - nn))
+    return batch_rows, month_rows
+
+
+def _counts(df: DataFrame, keys: list[str]) -> dict[tuple, int]:
+    """Row counts per key combination (a small result: one row per batch and month)."""
+    return {tuple(r[k] for k in keys): r["count"] for r in df.groupBy(*keys).count().collect()}
+
+
+def write_quarantine(rejected: DataFrame, path: str) -> None:
+    """Replace the quarantine partitions of the batches present in ``rejected``."""
+    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ingest_date").parquet(path))
+
+
 def clean_account_keys(spark: SparkSession, lake: str) -> DataFrame:
     """Account ids of the clean accounts table; transactions are checked against them."""
     if not table_exists(spark, lake, "accounts"):

@@ -2,9 +2,9 @@
 
 Extracts land as ``<landing>/ingest_date=YYYY-MM-DD/<files>``; a batch's
 files are expected to appear together (written elsewhere and moved in).
-Each micro-batch is split by ``ingest_date`` and every batch not yet in the
-ledger goes through the same validate -> quarantine -> insert-only merge ->
-ledger step as the batch load, oldest first.  The stream's checkpoint tracks
+The batches of each micro-batch that the ledger does not hold yet go through
+the same validate -> quarantine -> insert-only merge -> ledger step as the
+batch load, with older batches winning repeated keys.  The stream's checkpoint tracks
 the files consumed; the ledger and the insert-only merge make a replayed
 micro-batch harmless, so a restart from the checkpoint never applies a batch
 twice or skips one.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallylake.plans.loads import clean_account_keys, load_batch
+from tallylake.plans.loads import clean_account_keys, load_batches
 from tallylake.sources import ledger as ledger_table
 from tallylake.sources.feeds import batch_dates, feed_schema
 
@@ -42,11 +42,10 @@ def transaction_stream(spark: SparkSession, landing: str, fmt: str = "parquet")
 def apply_batches(spark: SparkSession, lake: str, rows: DataFrame, **join_opts) -> None:
     """Load every ingest date present in ``rows`` that the ledger does not hold yet."""
     done = ledger_table.recorded(spark, lake, "transactions")
-    accounts = clean_account_keys(spark, lake)
-    for d in batch_dates(rows):
-        if d in done:
-            continue
-        load_batch(spark, lake, rows.where(F.col("ingest_date") == F.lit(d)), d, accounts, **join_opts)
+    todo = [d for d in batch_dates(rows) if d not in done]
+    if todo:
+        accounts = clean_account_keys(spark, lake)
+        load_batches(spark, lake, rows.where(F.col("ingest_date").isin(todo)), todo, accounts, **join_opts)
 
 
 def start_transaction_ingest(
