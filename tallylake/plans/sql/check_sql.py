@@ -14,6 +14,11 @@ def statement(name: str) -> str:
     return _read("layers.sql") + "\n" + _read(f"{name}.sql")
 
 
+def statement_with(final_select: str) -> str:
+    """The layer CTEs followed by a caller's final SELECT."""
+    return _read("layers.sql") + "\n" + final_select
+
+
 def names() -> list[str]:
     return sorted(
         p.name[:-4]
