@@ -157,20 +157,21 @@ def spend_concentration(monthly: DataFrame, buckets: int = 10) -> DataFrame:
     return _decile_summary(placed)
 
 
-def approx_spend_deciles(monthly: DataFrame, buckets: int = 10, sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
-    """Spend deciles from sampled boundaries instead of a global ordering.
+def approx_decile_placement(monthly: DataFrame, buckets: int = 10, sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
+    """Each customer's spend and decile, placed by sampled boundaries.
 
     A seeded sample of at most about ``sample_rows`` customers, ordered by
     (spend desc, customer id), gives the ``buckets - 1`` boundary customers;
     every customer is then placed by comparing with those boundaries, a
-    map-only step.  With the whole population as the sample the result is
-    exact; otherwise each boundary's position error is a small multiple of
-    ``n / sqrt(sample_rows)``.
+    map-only step, so larger spend never gets a larger decile.  With the
+    whole population as the sample the placement is exact; otherwise a
+    boundary's position error has a standard deviation of at most
+    ``0.5 * n / sqrt(sample_rows)`` (about 0.1% of n at the default).
     """
     spend = customer_spend(monthly)
     n = spend.count()
     if n == 0:
-        return _decile_summary(spend.withColumn("decile", F.lit(1).cast("int")))
+        return spend.withColumn("decile", F.lit(1).cast("int"))
     fraction = min(1.0, sample_rows / n)
     sample = spend if fraction >= 1.0 else spend.sample(fraction=fraction, seed=seed)
     m = sample.count()
@@ -190,7 +191,12 @@ def approx_spend_deciles(monthly: DataFrame, buckets: int = 10, sample_rows: int
             (F.col("spend") == F.lit(b["spend"])) & (F.col("customer_id") > F.lit(b["customer_id"]))
         )
         decile = decile + F.when(after, 1).otherwise(0)
-    return _decile_summary(spend.withColumn("decile", decile.cast("int")))
+    return spend.withColumn("decile", decile.cast("int"))
+
+
+def approx_spend_deciles(monthly: DataFrame, buckets: int = 10, sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
+    """Spend deciles from sampled boundaries instead of one global ordering of all customers."""
+    return _decile_summary(approx_decile_placement(monthly, buckets, sample_rows, seed))
 
 
 def approx_segment_customers(monthly: DataFrame, rsd: float = 0.02) -> DataFrame:
