@@ -39,10 +39,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/tallylake-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tallylake") -> SparkSession:
+def local_session(
+    cores: int = 8, shuffle_partitions: int = 8, app: str = "tallylake", extra: dict[str, str] | None = None
+) -> SparkSession:
     """A local session configured as the jobs expect (adaptive execution on, UTC)."""
+    builder = SparkSession.builder
+    for k, v in (extra or {}).items():
+        builder = builder.config(k, v)
     spark = (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
