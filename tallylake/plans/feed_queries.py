@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.compare import multiset_differences
 from tallylake.plans import curated, dimensions, quality, reports, transactions
-from tallylake.plans.catalog_tables import register_lake_tables
+from tallylake.plans import catalog_tables, loads
 from tallylake.plans.lake_build import build_lake
 from tallylake.plans.layers import FeedLayers
-from tallylake.plans.loads import build_curated_layer, load_transaction_batches, refresh_dimensions
 from tallylake.sources import ledger as ledger_table
 from tallylake.sources.feeds import batch_dates, read_feed
 from tallylake.sources.lake import CURATED_TABLES, read_months, read_table
@@ -113,8 +112,8 @@ def load_transaction_batches_job(spark, folder):
     """Load every batch into a new lake and return the stored rows."""
     L = _layers(spark, folder)
     lake = new_lake(spark, "load")
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
-    load_transaction_batches(spark, lake, L.txn_feed)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
     return read_table(spark, lake, "transactions")
 
 
@@ -129,7 +128,7 @@ def resume_transaction_load(spark, folder, stop_batch: int = 1, stop_step: str =
     """
     L = _layers(spark, folder)
     lake = new_lake(spark, "resume")
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
     dates = batch_dates(L.txn_feed)
     target = dates[min(stop_batch, len(dates) - 1)] if dates else None
 
@@ -138,10 +137,10 @@ def resume_transaction_load(spark, folder, stop_batch: int = 1, stop_step: str =
             raise StopRequested(f"stopped at {d} after {step}")
 
     try:
-        load_transaction_batches(spark, lake, L.txn_feed, after_step=stop)
+        loads.load_transaction_batches(spark, lake, L.txn_feed, after_step=stop)
     except StopRequested:
         pass
-    load_transaction_batches(spark, lake, L.txn_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
     return read_table(spark, lake, "transactions")
 
 
@@ -149,35 +148,35 @@ def replay_transaction_batches(spark, folder):
     """Load every batch, then process all of them again; returns the second pass's reconciliation."""
     L = _layers(spark, folder)
     lake = new_lake(spark, "replay")
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
-    load_transaction_batches(spark, lake, L.txn_feed)
-    again = load_transaction_batches(spark, lake, L.txn_feed, replay=True)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
+    again = loads.load_transaction_batches(spark, lake, L.txn_feed, replay=True)
     return again.batches.drop("ok")
 
 
 def refresh_dimensions_job(spark, folder):
     L = _layers(spark, folder)
     lake = new_lake(spark, "dims")
-    return refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    return loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
 
 
 def build_curated_layer_job(spark, folder):
     L = _layers(spark, folder)
     lake = new_lake(spark, "curated")
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
-    load_transaction_batches(spark, lake, L.txn_feed)
-    return build_curated_layer(spark, lake)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
+    return loads.build_curated_layer(spark, lake)
 
 
 def curated_refresh_with_cutoff(spark, folder, until: str = "2026-07-01"):
     """Curated build with a batch cutoff, then without: fact rows per run and month."""
     L = _layers(spark, folder)
     lake = new_lake(spark, "cutoff")
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
-    load_transaction_batches(spark, lake, L.txn_feed)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
     runs = []
     for run, cut in ((1, until), (2, None)):
-        build_curated_layer(spark, lake, until=cut)
+        loads.build_curated_layer(spark, lake, until=cut)
         per_month = read_table(spark, lake, "fact_transactions").groupBy("year", "month").agg(
             F.count(F.lit(1)).alias("fact_rows")
         )
@@ -190,12 +189,12 @@ def curated_refresh_with_cutoff(spark, folder, until: str = "2026-07-01"):
 def register_lake_tables_job(spark, folder):
     L = _layers(spark, folder)
     lake = new_lake(spark, "catalog")
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
-    load_transaction_batches(spark, lake, L.txn_feed)
-    build_curated_layer(spark, lake)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
+    loads.build_curated_layer(spark, lake)
     db = _database_for(lake)
-    register_lake_tables(spark, lake, db)
-    return register_lake_tables(spark, lake, db)
+    catalog_tables.register_lake_tables(spark, lake, db)
+    return catalog_tables.register_lake_tables(spark, lake, db)
 
 
 def lake_build_entry(spark, folder, until: str | None = None):
@@ -243,9 +242,9 @@ def read_month_partitions(spark, folder, months: tuple[tuple[int, int], ...] = (
 def batch_ledger(spark, folder):
     L = _layers(spark, folder)
     lake = new_lake(spark, "ledger")
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
-    load_transaction_batches(spark, lake, L.txn_feed)
-    build_curated_layer(spark, lake)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
+    loads.build_curated_layer(spark, lake)
     rows = ledger_table.ledger(spark, lake).where(F.col("stage").isin("transactions", "curated"))
     return spark.createDataFrame(
         [tuple(r) for r in rows.select("stage", "ingest_date", "rows_read", "new_rows").collect()],
@@ -258,12 +257,12 @@ def incremental_equals_full_build(spark, folder):
     L = _layers(spark, folder)
     lake_a, lake_b = new_lake(spark, "inc-a"), new_lake(spark, "inc-b")
     for lake in (lake_a, lake_b):
-        refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+        loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
     for d in batch_dates(L.txn_feed):
-        load_transaction_batches(spark, lake_a, L.txn_feed, until=d)
-        build_curated_layer(spark, lake_a)
-    load_transaction_batches(spark, lake_b, L.txn_feed)
-    build_curated_layer(spark, lake_b)
+        loads.load_transaction_batches(spark, lake_a, L.txn_feed, until=d)
+        loads.build_curated_layer(spark, lake_a)
+    loads.load_transaction_batches(spark, lake_b, L.txn_feed)
+    loads.build_curated_layer(spark, lake_b)
     rows = []
     for t in CURATED_TABLES:
         d = multiset_differences(read_table(spark, lake_a, t), read_table(spark, lake_b, t)).first()
@@ -414,12 +413,12 @@ def stream_curated_refresh(spark, folder, first_batches: int = 1):
     L = _layers(spark, folder)
     lake = new_lake(spark, "mart-stream")
     checkpoint = f"{lake}/_stream_checkpoints/monthly_mart"
-    refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
     dates = batch_dates(L.txn_feed)
     cut = dates[min(first_batches, len(dates)) - 1] if dates else None
-    load_transaction_batches(spark, lake, L.txn_feed, until=cut)
+    loads.load_transaction_batches(spark, lake, L.txn_feed, until=cut)
     start_monthly_mart_stream(spark, lake, checkpoint).awaitTermination()
-    load_transaction_batches(spark, lake, L.txn_feed)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
     start_monthly_mart_stream(spark, lake, checkpoint).awaitTermination()
     return read_table(spark, lake, "monthly_spend_by_customer").select(
         "year", "month", "customer_id", "segment", "txn_count", "total_debit", "total_credit", "net_flow"
