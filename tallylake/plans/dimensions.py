@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions import decimal_text, int_text, lower_trim, strict_date, title_words, trim_spaces, upper_trim
 from tallylake.operators.joins import flag_missing_key
+from tallylake.operators.partitioning import spread_if_narrow
 from tallylake.plans.validation import survivors_with_reasons
 from tallylake.sources.feeds import ACCOUNT_COLUMNS, CUSTOMER_COLUMNS, TRADE_COLUMNS, latest_snapshot_date, snapshot_rows
 
@@ -39,7 +40,7 @@ class Checked:
 def _snapshot(feed: DataFrame, ingest_date: str | None) -> DataFrame:
     if ingest_date is None:
         ingest_date = latest_snapshot_date(feed)
-    return snapshot_rows(feed, ingest_date)
+    return spread_if_narrow(snapshot_rows(feed, ingest_date))
 
 
 def check_customers(customer_feed: DataFrame, ingest_date: str | None = None) -> Checked:

@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.operators.partitioning import spread_if_narrow
 from tallylake.plans import curated, dimensions, transactions
 from tallylake.sources.feeds import read_feed
 
@@ -39,6 +40,10 @@ class FeedLayers:
         feeds = [read_feed(spark, root, f) for f in ("txn_feed", "account_feed", "customer_feed", "trade_feed")]
         return cls(*feeds, **join_opts)
 
+    @cached_property
+    def _txn_rows(self) -> DataFrame:
+        return spread_if_narrow(self.txn_feed)
+
     # ------------------------------------------------------------ dimensions
     @cached_property
     def customers_checked(self) -> dimensions.Checked:
@@ -67,7 +72,7 @@ class FeedLayers:
     # ---------------------------------------------------------- transactions
     @cached_property
     def transactions_checked(self) -> dimensions.Checked:
-        return transactions.check_transactions(self.txn_feed, self.accounts, **self.join_opts)
+        return transactions.check_transactions(self._txn_rows, self.accounts, **self.join_opts)
 
     @property
     def clean_transactions(self) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.partitioning import spread_if_narrow
 from tallylake.plans import curated, dimensions, transactions
 from tallylake.plans.validation import reconcile
 from tallylake.sources import ledger as ledger_table
@@ -170,12 +171,12 @@ def load_transaction_batches(
     batch_rows, month_rows = [], []
     if each_batch:
         for d in todo:
-            raw = txn_feed.where(F.col("ingest_date") == F.lit(d))
+            raw = spread_if_narrow(txn_feed.where(F.col("ingest_date") == F.lit(d)))
             b, m = load_batch(spark, lake, raw, d, accounts, after_step, **join_opts)
             batch_rows.append(b)
             month_rows.extend(m)
     elif todo:
-        raw = txn_feed.where(F.col("ingest_date").isin(todo))
+        raw = spread_if_narrow(txn_feed.where(F.col("ingest_date").isin(todo)))
         batch_rows, month_rows = load_batches(spark, lake, raw, todo, accounts, after_step, **join_opts)
     return LoadReport(
         spark.createDataFrame(batch_rows, RECONCILIATION_SCHEMA),

@@ -27,18 +27,14 @@ def survivors_with_reasons(
 
     ``rules`` receives the survivors and returns them (possibly with helper
     columns added, such as a foreign-key flag) together with the ordered
-    ``(fails, reason)`` list.  Null-key rows each keep ``copies = 1`` and the
-    reason ``null_key_reason``.
+    ``(fails, reason)`` list.  Each null-key row forms its own group (keyed by
+    a row id, so the input is scanned once) and gets ``null_key_reason``.
     """
-    kept = keep_smallest_per_key(rows.where(F.col(key).isNotNull()), ["ingest_date", key], order)
-    null_keys = rows.where(F.col(key).isNull()).select(
-        "ingest_date", key, *order, F.lit(1).cast("bigint").alias("copies")
-    )
+    tagged = rows.withColumn("_row", F.when(F.col(key).isNull(), F.monotonically_increasing_id()))
+    kept = keep_smallest_per_key(tagged, ["ingest_date", key, "_row"], order)
     checked, rule_list = rules(kept)
-    checked = checked.withColumn("reject_reason", first_failing_rule(rule_list))
-    return checked.select("ingest_date", key, *order, "copies", "reject_reason").unionByName(
-        null_keys.withColumn("reject_reason", F.lit(null_key_reason))
-    )
+    reason = first_failing_rule(rule_list, prior=F.when(F.col(key).isNull(), F.lit(null_key_reason)))
+    return checked.withColumn("reject_reason", reason).select("ingest_date", key, *order, "copies", "reject_reason")
 
 
 def reconcile(rows_read: DataFrame, checked: DataFrame, group: list[str]) -> DataFrame:
