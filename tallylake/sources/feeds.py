@@ -56,6 +56,8 @@ def read_csv_extracts(spark: SparkSession, path: str, columns: list[str]) -> Dat
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
