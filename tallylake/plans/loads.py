@@ -199,7 +199,12 @@ def load_batches(
     checked = chk.checked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = {r["ingest_date"]: r.asDict() for r in reconcile(raw, checked, ["ingest_date"]).collect()}
-        write_quarantine(chk.rejected, table_path(lake, "rejected_transactions"))
+        quarantine = table_path(lake, "rejected_transactions")
+        write_quarantine(chk.rejected, quarantine)
+        for d in dates:
+            if not stats.get(d, {}).get("rejected"):
+                # Dynamic overwrite cannot empty a partition: replace it explicitly.
+                replace_table(chk.rejected.drop("ingest_date").limit(0), f"{quarantine}/ingest_date={d}")
         for d in dates:
             _notify(after_step, d, "quarantine_written")
         clean = transactions.clean_transactions(checked)

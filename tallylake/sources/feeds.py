@@ -44,13 +44,17 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return spark.read.schema(feed_schema(feed)).parquet(f"{root}/{feed}.parquet")
 
 
-def read_csv_extracts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_extracts(spark: SparkSession, path: str, columns: list[str], ingest_date: str | None = None) -> DataFrame:
     """Read headed CSV extracts under ``ingest_date=`` folders as all-string rows.
 
     Columns bind by position to ``columns``; ``enforceSchema=false`` makes a
     reordered or renamed header fail loudly instead of shifting values.
     ``ingest_date`` stays a string and ``source_file`` records the file path.
+    Extracts kept in one flat folder instead get the given ``ingest_date``.
     """
+    if ingest_date is not None:
+        flat = read_csv_extracts_flat(spark, path, columns)
+        return flat.select(*columns, F.lit(ingest_date).alias("ingest_date"), "source_file")
     schema = string_schema(columns + ["ingest_date"])
     return (
         spark.read.schema(schema)
@@ -64,12 +68,28 @@ def read_csv_extracts(spark: SparkSession, path: str, columns: list[str]) -> Dat
     )
 
 
-def read_jsonl_extracts(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_extracts_flat(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    return (
+        spark.read.schema(string_schema(columns))
+        .option("header", "true")
+        .option("enforceSchema", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+        .withColumn("source_file", F.col("_metadata.file_path"))
+    )
+
+
+def read_jsonl_extracts(spark: SparkSession, path: str, columns: list[str], ingest_date: str | None = None) -> DataFrame:
     """Read JSON Lines extracts under ``ingest_date=`` folders as all-string rows.
 
     An unreadable line becomes a row whose business fields are all null, which
-    validation then quarantines.
+    validation then quarantines.  Extracts kept in one flat folder instead get
+    the given ``ingest_date``.
     """
+    if ingest_date is not None:
+        flat = spark.read.schema(string_schema(columns)).option("mode", "PERMISSIVE").json(path)
+        return flat.withColumn("ingest_date", F.lit(ingest_date))
     schema = string_schema(columns + ["ingest_date"])
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 

@@ -102,3 +102,17 @@ def test_mart_stream_equals_batch_mart(spark, tmp_path):
     start_monthly_mart_stream(spark, lake, ckpt).awaitTermination()
     mart = read_table(spark, lake, "monthly_spend_by_customer")
     assert diff(mart, curated.monthly_spend_by_customer(L.fact)) == 0
+
+
+def test_flat_folder_extracts_get_the_given_date(spark, tmp_path):
+    folder = tmp_path / "flat"
+    folder.mkdir()
+    # Made-up account lines for the test.
+    (folder / "accounts.csv").write_text(
+        "account_id,customer_id,account_type,open_date,balance,status\nA1,C1,Savings,2020-01-01,10.00,ACTIVE\n"
+    )
+    from tallylake.sources.feeds import ACCOUNT_COLUMNS
+
+    rows = read_csv_extracts(spark, str(folder), ACCOUNT_COLUMNS, ingest_date="2026-07-31").collect()
+    assert [(r["account_id"], r["ingest_date"]) for r in rows] == [("A1", "2026-07-31")]
+    assert rows[0]["source_file"].endswith("accounts.csv")
