@@ -154,3 +154,28 @@ def dimension_rejects(customers: Checked, accounts: Checked, investments: Checke
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def customer_snapshot_changes(customer_feed: DataFrame) -> DataFrame:
+    """Customers whose city or segment differs between the two latest snapshots.
+
+    Each snapshot is validated and standardized on its own; customers present
+    and clean in both are compared null-safely.  This is the change feed a
+    slowly changing customer history would be built from.
+    """
+    dates = [r[0] for r in customer_feed.select("ingest_date").distinct().orderBy(F.desc("ingest_date")).limit(2).collect()]
+    if len(dates) < 2:
+        schema = ("customer_id string, previous_date string, latest_date string, previous_city string, "
+                  "latest_city string, previous_segment string, latest_segment string")
+        return customer_feed.sparkSession.createDataFrame([], schema)
+    latest, previous = (check_customers(customer_feed, d).clean for d in dates)
+    old = previous.select("customer_id", F.col("ingest_date").alias("previous_date"),
+                          F.col("city").alias("previous_city"), F.col("segment").alias("previous_segment"))
+    new = latest.select("customer_id", F.col("ingest_date").alias("latest_date"),
+                        F.col("city").alias("latest_city"), F.col("segment").alias("latest_segment"))
+    both = old.join(new, "customer_id")
+    changed = ~F.col("previous_city").eqNullSafe(F.col("latest_city")) | ~F.col("previous_segment").eqNullSafe(
+        F.col("latest_segment"))
+    return both.where(changed).select(
+        "customer_id", "previous_date", "latest_date", "previous_city", "latest_city", "previous_segment", "latest_segment"
+    )

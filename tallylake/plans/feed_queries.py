@@ -423,3 +423,18 @@ def stream_curated_refresh(spark, folder, first_batches: int = 1):
     return read_table(spark, lake, "monthly_spend_by_customer").select(
         "year", "month", "customer_id", "segment", "txn_count", "total_debit", "total_credit", "net_flow"
     )
+
+
+# ------------------------------------------------------- more questions
+
+def inactive_account_activity(spark, folder):
+    return reports.inactive_account_activity(_layers(spark, folder).fact)
+
+
+def reject_rate_trend(spark, folder):
+    L = _layers(spark, folder)
+    return reports.reject_rate_trend(L.txn_feed, L.transactions_checked.rejected)
+
+
+def customer_snapshot_changes(spark, folder):
+    return dimensions.customer_snapshot_changes(_layers(spark, folder).customer_feed)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import lookup_join
 from tallylake.operators.ranking import equal_count_bucket, global_positions
 
 
@@ -62,11 +63,15 @@ def top_customers(monthly: DataFrame, k: int = 10) -> DataFrame:
 
 
 def category_share(category_monthly: DataFrame) -> DataFrame:
-    """Each category's total over all months and its share of the grand total."""
+    """Each category's total over all months and its share of the grand total.
+
+    Category text is free, so the number of categories is not bounded; the
+    grand total is one scalar computed first rather than a window over all
+    categories in one task.
+    """
     agg = category_monthly.groupBy("category").agg(F.sum("total_amount").cast("decimal(32,2)").alias("total"))
-    # One row per category: the grand total window runs over a small result.
-    grand = F.sum(F.col("total").cast("double")).over(Window.partitionBy())
-    return agg.withColumn("pct_of_total", _pct(F.col("total"), grand, 2)).orderBy(
+    grand = agg.agg(F.sum(F.col("total").cast("double"))).first()[0]
+    return agg.withColumn("pct_of_total", _pct(F.col("total"), F.lit(grand), 2)).orderBy(
         F.desc("total"), F.asc_nulls_first("category")
     )
 
@@ -117,8 +122,8 @@ def outlier_transactions(fact: DataFrame, year: int = 2026, sigmas: float = 3.0,
     debits = fact.where((F.col("txn_type") == "DEBIT") & (F.col("year") == year) & F.col("category").isNotNull())
     amt = F.col("amount").cast("double")
     stats = debits.groupBy("category").agg(F.avg(amt).alias("_mean"), F.stddev_samp(amt).alias("_sd"))
-    # One row per category: a bounded lookup table.
-    joined = debits.join(F.broadcast(stats), "category")
+    # One row per category; category text is free, so the broadcast is size-checked.
+    joined = lookup_join(debits, stats, "category", "inner")
     outliers = joined.where(F.col("_sd").isNotNull() & (amt > F.col("_mean") + F.lit(sigmas) * F.col("_sd")))
     z = F.round(F.try_divide(amt - F.col("_mean"), F.col("_sd")), 1)
     return (
@@ -288,3 +293,38 @@ def period_top_customers_from_mart(monthly: DataFrame, start: str = "2025-10-01"
     rows = monthly.where(month_filter(period_months(start, end)))
     agg = rows.groupBy("customer_id").agg(F.sum("total_debit").cast("decimal(32,2)").alias("total_spend"))
     return agg.orderBy(F.desc("total_spend"), F.asc("customer_id")).limit(k)
+
+
+# ------------------------------------------------------------ more questions
+
+
+def inactive_account_activity(fact: DataFrame) -> DataFrame:
+    """Monthly activity on accounts whose status is not ACTIVE (dormant or closed).
+
+    Movement on such accounts is a data-quality and fraud signal: per year,
+    month and status, the accounts involved, their transactions and the
+    debit and credit totals.
+    """
+    rows = fact.where(F.col("account_status").isNull() | (F.col("account_status") != "ACTIVE"))
+    per_account = rows.groupBy("year", "month", "account_status", "account_id").agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.sum(F.when(F.col("txn_type") == "DEBIT", F.col("amount"))).alias("debits"),
+        F.sum(F.when(F.col("txn_type") == "CREDIT", F.col("amount"))).alias("credits"),
+    )
+    return per_account.groupBy("year", "month", "account_status").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("txns").cast("bigint").alias("txns"),
+        F.sum("debits").cast("decimal(32,2)").alias("debit_total"),
+        F.sum("credits").cast("decimal(32,2)").alias("credit_total"),
+    ).orderBy("year", "month", F.asc_nulls_first("account_status"))
+
+
+def reject_rate_trend(txn_raw: DataFrame, txn_rejected: DataFrame) -> DataFrame:
+    """Per batch and reason: quarantined rows and their share of the rows read, in percent."""
+    read = txn_raw.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("rows_read"))
+    rej = txn_rejected.groupBy("ingest_date", "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
+    out = rej.join(read, "ingest_date")
+    return out.select(
+        "ingest_date", "reject_reason", "rejected", "rows_read",
+        _pct(F.col("rejected"), F.col("rows_read"), 3).alias("pct_of_rows"),
+    ).orderBy("ingest_date", "reject_reason")
