@@ -13,7 +13,6 @@ a restart writes the same rows again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.plans.curated import build_fact, monthly_spend_by_customer

@@ -3,8 +3,6 @@ that prune partitions and stay on the JVM."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tallylake.plans import feed_queries as q
 from tallylake.plans import reports
 from tallylake.plans.layers import FeedLayers

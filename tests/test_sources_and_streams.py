@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tallylake.operators.compare import multiset_differences
-from tallylake.plans import curated, transactions
+from tallylake.plans import curated
 from tallylake.plans.layers import FeedLayers
 from tallylake.plans.loads import build_curated_layer, load_transaction_batches, refresh_dimensions
 from tallylake.sources.feeds import CUSTOMER_COLUMNS, TXN_COLUMNS, read_csv_extracts, read_jsonl_extracts
