@@ -72,6 +72,7 @@ def flag_missing_key(
     flag_col: str,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     split_hot_keys: bool = False,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add boolean ``flag_col``: true when ``key`` is null or absent from ``known``.
 
@@ -79,5 +80,5 @@ def flag_missing_key(
     """
     marker = "_known_" + flag_col
     known_keys = known.select(key).withColumn(marker, F.lit(True))
-    joined = lookup_join(df, known_keys, key, "left", max_broadcast_rows, split_hot_keys)
+    joined = lookup_join(df, known_keys, key, "left", max_broadcast_rows, split_hot_keys, hot_key_rows)
     return joined.withColumn(flag_col, F.col(marker).isNull()).drop(marker)
