@@ -13,6 +13,7 @@ assume a single writer per lake.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -51,6 +52,18 @@ DIMENSION_REPORT_SCHEMA = (
 CURATED_REPORT_SCHEMA = "table_name string, year int, month int, rows bigint"
 
 
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run independent Spark actions from parallel threads so their jobs overlap.
+
+    Results come back in order; the first error is raised after all finish.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 class StageOrderError(RuntimeError):
     """A job was started before the stage it depends on."""
 
@@ -95,9 +108,12 @@ def refresh_dimensions(
         rows.append(_write_dimension(spark, lake, "customers", cust))
         customers = read_table(spark, lake, "customers")
         acct = dimensions.check_accounts(account_feed, customers, snapshot["accounts"], **join_opts)
-        rows.append(_write_dimension(spark, lake, "accounts", acct))
         inv = dimensions.check_investments(trade_feed, customers, snapshot["investments"], **join_opts)
-        rows.append(_write_dimension(spark, lake, "investments", inv))
+        # Both only read the customers just written, so they load side by side.
+        rows.extend(run_together(
+            lambda: _write_dimension(spark, lake, "accounts", acct),
+            lambda: _write_dimension(spark, lake, "investments", inv),
+        ))
         replace_table(spark.createDataFrame(rows, schema_of("dimension_ledger")).coalesce(1), table_path(lake, "dimension_ledger"))
         previous = {r[0]: dict(zip(["table_name", "snapshot_date", "rows_read", "duplicates", "valid", "rejected"], r)) for r in rows}
     report = [
@@ -366,13 +382,17 @@ def build_curated_layer(
         finally:
             fact.unpersist()
         fact_months = read_months(spark, lake, "fact_transactions", months)
-        write(curated.monthly_spend_by_customer(fact_months), table_path(lake, "monthly_spend_by_customer"))
-        write(curated.category_summary_monthly(fact_months), table_path(lake, "category_summary_monthly"))
         all_fact = read_table(spark, lake, "fact_transactions")
-        replace_table(curated.account_summary(all_fact), table_path(lake, "account_summary"))
         investments = read_table(spark, lake, "investments")
         enriched = curated.enrich_investments(investments, customers, **join_opts)
-        replace_table(curated.portfolio_summary(enriched), table_path(lake, "portfolio_summary"))
+        # The four marts read only the fact table just written (or the
+        # dimensions), so their jobs run side by side.
+        run_together(
+            lambda: write(curated.monthly_spend_by_customer(fact_months), table_path(lake, "monthly_spend_by_customer")),
+            lambda: write(curated.category_summary_monthly(fact_months), table_path(lake, "category_summary_monthly")),
+            lambda: replace_table(curated.account_summary(all_fact), table_path(lake, "account_summary")),
+            lambda: replace_table(curated.portfolio_summary(enriched), table_path(lake, "portfolio_summary")),
+        )
         ledger_table.record(spark, lake, "curated", [(d, None, None, candidates[d]["months"]) for d in pending])
     return curated_counts(spark, lake)
 
