@@ -1,0 +1,38 @@
+"""The catalog SQL reports return the DataFrame reports' rows."""
+
+from __future__ import annotations
+
+from tallylake.operators.compare import multiset_differences
+from tallylake.plans import catalog_reports, reports
+from tallylake.plans import feed_queries as q
+
+from conftest import data_dir
+
+
+def test_sql_reports_equal_dataframe_reports(spark):
+    lake, db = q.shared_lake(spark, data_dir("sf0.001"))
+    t = {name: spark.table(f"`{db}`.`{name}`") for name in (
+        "fact_transactions", "fact_transactions_flat", "monthly_spend_by_customer", "category_summary_monthly",
+        "account_summary", "portfolio_summary")}
+    expected = {
+        "monthly_volume": reports.monthly_volume(t["fact_transactions"]),
+        "mom_growth": reports.mom_growth(t["fact_transactions"]),
+        "top_customers": reports.top_customers(t["monthly_spend_by_customer"]),
+        "category_share": reports.category_share(t["category_summary_monthly"]),
+        "account_type_cashflow": reports.account_type_cashflow(t["account_summary"]),
+        "segment_profile": reports.segment_profile(t["monthly_spend_by_customer"]),
+        "portfolio_by_segment": reports.portfolio_by_segment(t["portfolio_summary"]),
+        "outlier_transactions": reports.outlier_transactions(t["fact_transactions"]),
+        "period_spend_by_category": reports.period_spend_by_category(t["fact_transactions"]),
+        "period_spend_by_category_flat": reports.period_spend_by_category(t["fact_transactions_flat"], by_partition=False),
+        "period_top_customers": reports.period_top_customers(t["fact_transactions"]),
+        "period_segment_volume": reports.period_segment_volume(t["fact_transactions"]),
+        "period_top_customers_from_mart": reports.period_top_customers_from_mart(t["monthly_spend_by_customer"]),
+    }
+    assert set(expected) == set(catalog_reports.STATEMENTS)
+    for name, df in expected.items():
+        got = catalog_reports.run_report(spark, db, name)
+        assert got.columns == df.columns, name
+        assert [f.dataType for f in got.schema] == [f.dataType for f in df.schema], name
+        assert multiset_differences(got, df).first()["differences"] == 0, name
+        assert [tuple(r) for r in got.collect()] == [tuple(r) for r in df.collect()], name
