@@ -227,7 +227,9 @@ def load_batches(
         valid_by = _counts(clean, ["ingest_date", "year", "month"])
         months = sorted({(y, m) for _, y, m in valid_by})
         stored_keys = read_months(spark, lake, "transactions", months).select("txn_id", "year", "month")
-        new = transactions.new_rows(transactions.stored_rows_of(clean), stored_keys)
+        # Within one batch a txn_id has one clean row; across batches the oldest wins.
+        candidates = clean if len(dates) == 1 else transactions.stored_rows_of(clean)
+        new = transactions.new_rows(candidates, stored_keys)
         new = new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             new_by = _counts(new, ["ingest_date", "year", "month"])
