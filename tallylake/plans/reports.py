@@ -179,8 +179,9 @@ def approx_decile_placement(monthly: DataFrame, buckets: int = 10, sample_rows:
         return spend.withColumn("decile", F.lit(1).cast("int"))
     fraction = min(1.0, sample_rows / n)
     sample = spend if fraction >= 1.0 else spend.sample(fraction=fraction, seed=seed)
-    m = sample.count()
+    # Ranking checkpoints the sample, so its size is counted from the same rows.
     ranked = global_positions(sample, [F.desc("spend"), F.asc("customer_id")], "_pos")
+    m = ranked.count()
     # Boundary j is the last sampled customer of bucket j: at most buckets - 1 rows.
     cut_points = []
     q, rem = divmod(m, buckets)
