@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tallylake.operators.partitioning import spread_if_narrow
 from tallylake.plans import curated, dimensions, transactions
 from tallylake.plans.validation import reconcile
+from tallylake.session import ensure_checkpoint_dir
 from tallylake.sources import ledger as ledger_table
 from tallylake.sources.feeds import batch_dates, latest_snapshot_date
 from tallylake.sources.lake import (
@@ -273,10 +274,25 @@ def _counts(df: DataFrame, keys: list[str]) -> dict[tuple, int]:
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
     """Replace the quarantine partitions of the batches present in ``rejected``."""
-    (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rejected.hint("rebalance", "ingest_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").parquet(path))
 
 
+def compact_months(spark: SparkSession, lake: str, table: str, months: list[tuple[int, int]]) -> None:
+    """Rewrite the given month partitions of a month-partitioned table into right-sized files.
+
+    Weekly loads append a few files to every month their late rows touch;
+    compaction folds them together without changing any row.  The rows are
+    checkpointed to the shared checkpoint folder first, because the same
+    month folders are read and replaced.  Run it between loads, not during.
+    """
+    if not months:
+        return
+    ensure_checkpoint_dir(spark)
+    rows = read_months(spark, lake, table, months).checkpoint(eager=True)
+    overwrite_months(rows, table_path(lake, table))
+
+
 def clean_account_keys(spark: SparkSession, lake: str) -> DataFrame:
     """Account ids of the clean accounts table; transactions are checked against them."""
     if not table_exists(spark, lake, "accounts"):
