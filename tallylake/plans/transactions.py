@@ -92,8 +92,16 @@ def stored_rows_of(clean: DataFrame) -> DataFrame:
 
 
 def new_rows(clean: DataFrame, stored_keys: DataFrame) -> DataFrame:
-    """Clean rows whose ``(txn_id, year, month)`` is not stored yet."""
-    return clean.join(stored_keys.select("txn_id", "year", "month"), ["txn_id", "year", "month"], "left_anti")
+    """Clean rows whose ``(txn_id, year, month)`` is not stored yet.
+
+    The stored keys are first cut down to those the incoming rows repeat (a
+    semi join, which Spark can broadcast when the incoming keys are few and
+    otherwise prune with a runtime Bloom filter before the shuffle); only
+    that small remainder meets the incoming rows in the anti join.
+    """
+    keys = ["txn_id", "year", "month"]
+    repeated = stored_keys.select(*keys).join(clean.select(*keys), keys, "left_semi")
+    return clean.join(repeated, keys, "left_anti")
 
 
 def affected_months(clean: DataFrame) -> DataFrame:
