@@ -438,3 +438,11 @@ def reject_rate_trend(spark, folder):
 
 def customer_snapshot_changes(spark, folder):
     return dimensions.customer_snapshot_changes(_layers(spark, folder).customer_feed)
+
+
+def merchant_concentration(spark, folder):
+    return reports.merchant_concentration(_layers(spark, folder).fact)
+
+
+def late_arrival_lag(spark, folder):
+    return reports.late_arrival_lag(_layers(spark, folder).stored)

@@ -329,3 +329,44 @@ def reject_rate_trend(txn_raw: DataFrame, txn_rejected: DataFrame) -> DataFrame:
         "ingest_date", "reject_reason", "rejected", "rows_read",
         _pct(F.col("rejected"), F.col("rows_read"), 3).alias("pct_of_rows"),
     ).orderBy("ingest_date", "reject_reason")
+
+
+def merchant_concentration(fact: DataFrame) -> DataFrame:
+    """Per category: how much of its debit spend its largest merchant takes.
+
+    Merchant totals are folded per category with partial aggregation; the
+    largest merchant (ties to the smaller name) is a ``min`` over
+    (negated total, merchant), so no category's merchants are ever gathered
+    into one list.
+    """
+    per_merchant = (
+        fact.where(F.col("txn_type") == "DEBIT")
+        .groupBy("category", "merchant")
+        .agg(F.sum("amount").alias("spend"))
+    )
+    top = F.min(F.struct((-F.col("spend")).alias("neg"), F.col("merchant").alias("merchant"))).alias("_top")
+    agg = per_merchant.groupBy("category").agg(
+        F.count(F.lit(1)).alias("merchants"), top, F.sum("spend").cast("decimal(32,2)").alias("total_spend")
+    )
+    top_spend = (-F.col("_top.neg")).cast("decimal(32,2)")
+    return agg.select(
+        "category", "merchants", F.col("_top.merchant").alias("top_merchant"), top_spend.alias("top_spend"),
+        "total_spend", _pct(top_spend, F.col("total_spend"), 2).alias("top_share_pct"),
+    ).orderBy(F.desc("top_share_pct"), F.asc_nulls_first("category"))
+
+
+def late_arrival_lag(stored: DataFrame) -> DataFrame:
+    """Per batch: rows it stored into months an earlier batch had loaded, and how late they came.
+
+    The lag is the days from the business date to the batch date.
+    """
+    first = stored.groupBy("year", "month").agg(F.min("ingest_date").alias("_first"))
+    # One row per business month: bounded by the calendar span of the data.
+    late = stored.join(F.broadcast(first), ["year", "month"]).where(F.col("ingest_date") > F.col("_first"))
+    lag = F.datediff(F.to_date("ingest_date"), F.col("txn_date"))
+    return late.groupBy("ingest_date").agg(
+        F.count(F.lit(1)).alias("late_rows"),
+        F.min(lag).alias("min_lag_days"),
+        F.round(F.avg(lag), 1).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    ).orderBy("ingest_date")
