@@ -1,13 +1,15 @@
 """Every job and report as a function of ``(spark, folder)``.
 
 ``folder`` holds the landed feed tables ``txn_feed``, ``account_feed``,
-``customer_feed`` and ``trade_feed`` (``<folder>/<feed>.parquet``).  Reports
-and checks that need the lake's content but not its files are derived
-lazily from the feeds (``FeedLayers``).  Jobs whose subject is the writing
-itself (loads, reruns, restarts, the curated build, the catalog) run against
-a new lake in the session's shared checkpoint folder.  Reports that must
-read the lake's partitioned files use one lake built per session and
-folder.
+``customer_feed`` and ``trade_feed`` (``<folder>/<feed>.parquet``).
+
+- Jobs whose subject is the writing itself (loads, reruns, restarts, the
+  curated build, the catalog, the streams) run against a new lake in the
+  session's shared checkpoint folder.
+- The curated tables and the reports read one lake built per session and
+  folder, as reports read the curated tables in production.
+- Validation, cleaning and batch-level checks derive their answer lazily
+  from the feeds (``FeedLayers``), without writing anything.
 """
 
 from __future__ import annotations
@@ -53,6 +55,28 @@ def shared_lake(spark: SparkSession, folder: str) -> tuple[str, str]:
     return _shared_lakes[key]
 
 
+def lake_table(spark: SparkSession, folder: str, table: str):
+    """A table of the session's lake built from ``folder``."""
+    lake, _ = shared_lake(spark, folder)
+    return read_table(spark, lake, table)
+
+
+MONTHLY_SPEND_COLUMNS = ["year", "month", "customer_id", "segment", "txn_count", "total_debit", "total_credit", "net_flow"]
+CATEGORY_COLUMNS = ["year", "month", "category", "txn_count", "total_amount", "avg_amount", "max_amount"]
+
+
+def _fact(spark, folder):
+    return lake_table(spark, folder, "fact_transactions")
+
+
+def _monthly(spark, folder):
+    return lake_table(spark, folder, "monthly_spend_by_customer").select(*MONTHLY_SPEND_COLUMNS)
+
+
+def _category(spark, folder):
+    return lake_table(spark, folder, "category_summary_monthly").select(*CATEGORY_COLUMNS)
+
+
 # ------------------------------------------------------------ validation
 
 def validate_transactions(spark, folder):
@@ -222,16 +246,15 @@ def batch_month_impact(spark, folder):
 
 
 def merge_late_arrivals(spark, folder):
-    return quality.merge_late_arrivals(_layers(spark, folder).stored)
+    return quality.merge_late_arrivals(lake_table(spark, folder, "transactions"))
 
 
 def duplicate_txn_ids_across_months(spark, folder):
-    return quality.duplicate_txn_ids_across_months(_layers(spark, folder).stored)
+    return quality.duplicate_txn_ids_across_months(lake_table(spark, folder, "transactions"))
 
 
 def check_join_cardinality(spark, folder):
-    L = _layers(spark, folder)
-    return quality.check_join_cardinality(L.stored, L.fact)
+    return quality.check_join_cardinality(lake_table(spark, folder, "transactions"), _fact(spark, folder))
 
 
 def read_month_partitions(spark, folder, months: tuple[tuple[int, int], ...] = ((2025, 12), (2026, 1), (2026, 7))):
@@ -306,23 +329,23 @@ def audit_fault_detection(spark, folder):
 # --------------------------------------------------------------- curated
 
 def build_fact(spark, folder):
-    return _layers(spark, folder).fact
+    return _fact(spark, folder)
 
 
 def monthly_spend_by_customer(spark, folder):
-    return _layers(spark, folder).monthly_spend
+    return _monthly(spark, folder)
 
 
 def category_summary_monthly(spark, folder):
-    return _layers(spark, folder).category_monthly
+    return _category(spark, folder)
 
 
 def account_summary(spark, folder):
-    return _layers(spark, folder).account_summary
+    return lake_table(spark, folder, "account_summary")
 
 
 def portfolio_summary(spark, folder):
-    return _layers(spark, folder).portfolio
+    return lake_table(spark, folder, "portfolio_summary")
 
 
 def enrich_investments(spark, folder):
@@ -330,53 +353,53 @@ def enrich_investments(spark, folder):
 
 
 def customer_lifetime_spend(spark, folder):
-    return curated.customer_lifetime_spend(_layers(spark, folder).monthly_spend)
+    return curated.customer_lifetime_spend(_monthly(spark, folder))
 
 
 # --------------------------------------------------------------- reports
 
 def monthly_volume(spark, folder):
-    return reports.monthly_volume(_layers(spark, folder).fact)
+    return reports.monthly_volume(_fact(spark, folder))
 
 
 def mom_growth(spark, folder):
-    return reports.mom_growth(_layers(spark, folder).fact)
+    return reports.mom_growth(_fact(spark, folder))
 
 
 def top_customers(spark, folder):
-    return reports.top_customers(_layers(spark, folder).monthly_spend)
+    return reports.top_customers(_monthly(spark, folder))
 
 
 def category_share(spark, folder):
-    return reports.category_share(_layers(spark, folder).category_monthly)
+    return reports.category_share(_category(spark, folder))
 
 
 def account_type_cashflow(spark, folder):
-    return reports.account_type_cashflow(_layers(spark, folder).account_summary)
+    return reports.account_type_cashflow(lake_table(spark, folder, "account_summary"))
 
 
 def segment_profile(spark, folder):
-    return reports.segment_profile(_layers(spark, folder).monthly_spend)
+    return reports.segment_profile(_monthly(spark, folder))
 
 
 def portfolio_by_segment(spark, folder):
-    return reports.portfolio_by_segment(_layers(spark, folder).portfolio)
+    return reports.portfolio_by_segment(lake_table(spark, folder, "portfolio_summary"))
 
 
 def outlier_transactions(spark, folder, year: int = 2026):
-    return reports.outlier_transactions(_layers(spark, folder).fact, year=year)
+    return reports.outlier_transactions(_fact(spark, folder), year=year)
 
 
 def spend_concentration(spark, folder):
-    return reports.spend_concentration(_layers(spark, folder).monthly_spend)
+    return reports.spend_concentration(_monthly(spark, folder))
 
 
 def approx_spend_deciles(spark, folder):
-    return reports.approx_spend_deciles(_layers(spark, folder).monthly_spend)
+    return reports.approx_spend_deciles(_monthly(spark, folder))
 
 
 def approx_segment_customers(spark, folder):
-    return reports.approx_segment_customers(_layers(spark, folder).monthly_spend)
+    return reports.approx_segment_customers(_monthly(spark, folder))
 
 
 def period_spend_by_category(spark, folder):
@@ -428,7 +451,7 @@ def stream_curated_refresh(spark, folder, first_batches: int = 1):
 # ------------------------------------------------------- more questions
 
 def inactive_account_activity(spark, folder):
-    return reports.inactive_account_activity(_layers(spark, folder).fact)
+    return reports.inactive_account_activity(_fact(spark, folder))
 
 
 def reject_rate_trend(spark, folder):
@@ -441,8 +464,8 @@ def customer_snapshot_changes(spark, folder):
 
 
 def merchant_concentration(spark, folder):
-    return reports.merchant_concentration(_layers(spark, folder).fact)
+    return reports.merchant_concentration(_fact(spark, folder))
 
 
 def late_arrival_lag(spark, folder):
-    return reports.late_arrival_lag(_layers(spark, folder).stored)
+    return reports.late_arrival_lag(lake_table(spark, folder, "transactions"))
