@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,9 +21,11 @@ def py_decimal(text, precision=12, scale=2):
     t = text.strip(" ")
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t):
         return None
-    v = Decimal(t).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
-    digits = len(str(abs(v)).split(".")[0].lstrip("0"))
-    return v + 0 if digits <= precision - scale else None
+    with localcontext() as ctx:
+        ctx.prec = 400
+        v = Decimal(t).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+        digits = len(format(abs(v), "f").split(".")[0].lstrip("0"))
+        return v + 0 if digits <= precision - scale else None
 
 
 def py_int(text):
