@@ -116,3 +116,38 @@ def test_flat_folder_extracts_get_the_given_date(spark, tmp_path):
     rows = read_csv_extracts(spark, str(folder), ACCOUNT_COLUMNS, ingest_date="2026-07-31").collect()
     assert [(r["account_id"], r["ingest_date"]) for r in rows] == [("A1", "2026-07-31")]
     assert rows[0]["source_file"].endswith("accounts.csv")
+
+
+def test_restart_at_any_step_matches_an_uninterrupted_run(spark, tmp_path):
+    from tallylake.sources.ledger import ledger
+
+    L = FeedLayers.from_folder(spark, data_dir("sf0.001"))
+    dates = sorted(r[0] for r in L.txn_feed.select("ingest_date").distinct().collect())
+
+    class Stop(Exception):
+        pass
+
+    def build(lake, stop_at=None, each=False):
+        refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+
+        def hook(d, step):
+            if (d, step) == stop_at:
+                raise Stop
+
+        if stop_at:
+            try:
+                load_transaction_batches(spark, lake, L.txn_feed, after_step=hook, each_batch=each)
+            except Stop:
+                pass
+        load_transaction_batches(spark, lake, L.txn_feed, each_batch=each)
+        return lake
+
+    whole = build(str(tmp_path / "whole"))
+    cases = [((dates[1], "quarantine_written"), False), ((dates[2], "data_written"), True),
+             ((dates[0], "data_written"), False)]
+    for i, (stop_at, each) in enumerate(cases):
+        lake = build(str(tmp_path / f"stopped{i}"), stop_at, each)
+        for table in ("transactions", "rejected_transactions"):
+            assert diff(read_table(spark, whole, table), read_table(spark, lake, table)) == 0, (stop_at, table)
+        cols = ["stage", "ingest_date", "rows_read", "new_rows"]
+        assert diff(ledger(spark, whole).select(*cols), ledger(spark, lake).select(*cols)) == 0, stop_at
