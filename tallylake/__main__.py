@@ -1,7 +1,8 @@
 """Build or bring up to date a lake from landed feed tables.
 
-    spark-submit --conf spark.checkpoint.dir=<shared folder> -m tallylake \\
-        --feeds <folder with txn_feed.parquet ...> --lake <lake folder> [--until YYYY-MM-DD]
+    python -m tallylake --feeds <folder with txn_feed.parquet ...> --lake <lake folder> [--until YYYY-MM-DD]
+    spark-submit --conf spark.checkpoint.dir=<shared folder> --py-files tallylake.zip \\
+        tallylake/__main__.py --feeds <folder> --lake <lake folder>
 
 Runs dimensions, transactions, the curated layer and catalog registration in
 order and prints the row count of every lake table.
