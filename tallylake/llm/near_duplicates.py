@@ -14,27 +14,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from tallylake.llm.components import connected_components
 from tallylake.llm.hashing import mix, pieces, powers, shingle_sets
 from tallylake.llm.storage import stored
 
 BANDS, ROWS = 32, 5
-# Each constant gives the buckets of a third of the bands another order, and so another pivot.
+MINIMA = 512
+# Each constant gives a third of the buckets another order, and so another pivot.
 PIVOT_ORDERS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D)
 _rng = np.random.default_rng(5)
-_FACTORS = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_TERMS = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _rng.integers(0, 2**31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_TERMS = _rng.integers(0, 2**32, MINIMA, dtype=np.uint32)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
     """Minimum of each universal hash function over a shingle set."""
-    low = np.full(BANDS * ROWS, 2**32 - 1, np.uint32)
+    low = np.full(MINIMA, 2**32 - 1, np.uint32)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(values), 2048):
         hashed = _FACTORS[:, None] * values[None, i : i + 2048] + _TERMS[:, None]
@@ -52,12 +51,14 @@ def _features(words: int):
                         rows.append((0, 0, 0, None, None))
                         continue
                     low = signature(shingles)
-                    bands = mix((low.reshape(BANDS, ROWS) * powers(ROWS + 1)[1:]).sum(axis=1, dtype=np.uint64))
+                    bands = (low[: BANDS * ROWS].reshape(BANDS, ROWS) * powers(ROWS + 1)[1:]).sum(axis=1, dtype=np.uint64)
+                    bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+                    packed = ((low & np.uint32(15)).astype(np.uint64).reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
                     keys = shingles.sum(dtype=np.uint64), mix(~shingles).sum(dtype=np.uint64)
-                    rows.append((len(shingles), *(int(k.astype(np.int64)) for k in keys), low.astype(np.uint8).tobytes(), bands.view(np.int64)))
+                    rows.append((len(shingles), *(int(k.astype(np.int64)) for k in keys), packed.view(np.int64), bands.view(np.int64)))
                 n, k1, k2, low, bands = zip(*rows, strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()), pa.array(k1, pa.int64()), pa.array(k2, pa.int64()), pa.array(low, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                    [batch.column(0).slice(a, b - a), pa.array(n, pa.int64()), pa.array(k1, pa.int64()), pa.array(k2, pa.int64()), pa.array(low, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
                     names=["id", "n", "k1", "k2", "minima", "bands"],
                 )
 
@@ -74,41 +75,54 @@ def _shingles(words: int):
     return of
 
 
-@F.pandas_udf(IntegerType())
-def equal_minima(a: pd.Series, b: pd.Series) -> pd.Series:
-    """In how many positions two signatures agree."""
-    x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, BANDS * ROWS) for s in (a, b))
-    return pd.Series((x == y).sum(axis=1))
+def _may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether two signatures allow the wanted similarity.
+
+    Of each minimum four bits are kept.  They differ in more places than this
+    allows, six standard deviations above the expected number, for about one
+    in a billion pairs that are similar enough.
+    """
+    differ = (1 - percent / 100) * 15 / 16
+    most = int(MINIMA * differ + 6 * (MINIMA * differ * (1 - differ)) ** 0.5)
+
+    def places(x: Column, y: Column) -> Column:
+        bits = x.bitwiseXOR(y)
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.aggregate(F.zip_with(a, b, places), F.lit(0), lambda total, n: total + n) <= most
 
 
-def _star_pairs(buckets: DataFrame) -> DataFrame:
+def _sizes_fit(a: str, b: str, percent: int) -> Column:
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
+def _star_pairs(buckets: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs of each bucket's members with the bucket's pivot."""
-    order = F.element_at(F.array(*map(F.lit, PIVOT_ORDERS)), F.col("band") % len(PIVOT_ORDERS) + 1)
-    pivots = buckets.groupBy("band", "value").agg(F.min(F.col("id").bitwiseXOR(order)).alias("first"), F.count("id").alias("n")).where("n > 1")
-    pairs = buckets.join(pivots.select("band", "value", F.col("first").bitwiseXOR(order).alias("pivot")), ["band", "value"]).where("id != pivot")
-    return pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    order = F.element_at(F.array(*map(F.lit, PIVOT_ORDERS)), (F.pmod("value", F.lit(len(PIVOT_ORDERS))) + 1).cast("int"))
+    pivots = buckets.groupBy("value").agg(F.min(F.col("id").bitwiseXOR(order)).alias("first"))
+    pairs = buckets.join(pivots.select("value", F.col("first").bitwiseXOR(order).alias("pivot")), "value").where("id != pivot")
+    pairs = pairs.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select("id", "n", "minima").toDF(end, f"n_{end}", f"minima_{end}"), end)
+    return pairs.where(_sizes_fit("n_a", "n_b", percent)).where(_may_be_similar(F.col("minima_a"), F.col("minima_b"), percent)).select("a", "b")
 
 
-def _pairs_across(buckets: DataFrame, components: DataFrame, tried: DataFrame) -> DataFrame:
-    """Untried pairs that share a bucket and lie in different components."""
-    own = buckets.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = own.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = own.join(mixed.select("band", "value"), ["band", "value"])
-    right = left.select("band", "value", F.col("id").alias("other"), F.col("component").alias("theirs"))
-    pairs = left.join(right, ["band", "value"]).where("component < theirs")
-    return pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+def _pairs_across(buckets: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket, lie in different components and may be similar."""
+    own = classes.select("id", "n", "minima").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    labelled = buckets.join(own.select("id", "component"), "id")
+    mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = stored(buckets.join(mixed.select("value"), "value", "left_semi").join(own, "id"), "buckets")
+    right = left.toDF(*(f"{c}_b" for c in left.columns))
+    fits = (F.col("value") == F.col("value_b")) & (F.col("component") < F.col("component_b")) & _sizes_fit("n", "n_b", percent)
+    pairs = left.join(right, fits & _may_be_similar(F.col("minima"), F.col("minima_b"), percent))
+    return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    small = classes.select("id", "n", "minima")
-    for end in ("a", "b"):
-        pairs = pairs.join(small.toDF(end, f"n_{end}", f"minima_{end}"), end)
-    # Six standard deviations below the wanted share of equal minima.
-    share = percent / 100
-    least = int(BANDS * ROWS * share - 6 * (BANDS * ROWS * share * (1 - share)) ** 0.5)
-    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    pairs = stored(pairs.where(equal_minima("minima_a", "minima_b") >= least).select("a", "b"), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("id")
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_shingles(words), "id bigint, shingles array<bigint>"), "shingles")
     for end in ("a", "b"):
@@ -133,21 +147,22 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     are ignored; an empty table gives an empty result.
     """
     texts = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    schema = "id bigint, n bigint, k1 bigint, k2 bigint, minima binary, bands array<bigint>"
+    schema = "id bigint, n bigint, k1 bigint, k2 bigint, minima array<bigint>, bands array<bigint>"
     features = stored(texts.mapInArrow(_features(words), schema), "minhash")
     same = ["n", "k1", "k2"]
     first = features.where("n > 0 and id is not null").groupBy(*same).agg(F.min("id").alias("first"))
     first = stored(first, "classes")
     classes = stored(features.join(first.withColumnRenamed("first", "id"), [*same, "id"], "left_semi").dropDuplicates([*same, "id"]), "classes")
-    buckets = classes.select("id", F.posexplode("bands").alias("band", "value"))
+    every = classes.select("id", F.explode("bands").alias("value"))
+    shared = every.groupBy("value").agg(F.count("id").alias("members")).where("members > 1").select("value")
+    buckets = stored(every.join(shared, "value"), "buckets")
 
-    tried = stored(_star_pairs(buckets), "pairs")
-    links = stored(_confirmed(tried, classes, texts, words, percent), "links")
+    tried = stored(_star_pairs(buckets, classes, percent), "pairs")
+    links = stored(_confirmed(tried, texts, words, percent), "links")
     components = connected_components(links)
-    more = stored(_confirmed(_pairs_across(buckets, components, tried), classes, texts, words, percent), "links")
-    # Rows that repeat an id can lead several classes; their shared id joins those.
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
+    rest = stored(_pairs_across(buckets, classes, components, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        components = connected_components(links.union(_confirmed(rest, texts, words, percent)))
     found = first.join(components.withColumnRenamed("node", "first"), "first", "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     rows = features.select("id", *same).join(found, same, "left").withColumn("component_id", F.coalesce("component_id", "id"))
     rows = rows.withColumn("component_id", F.when(F.col("id").isNotNull(), F.col("component_id")))
