@@ -111,13 +111,15 @@ def _star_pairs(buckets: DataFrame, classes: DataFrame, percent: int) -> DataFra
 
 def _pairs_across(buckets: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket, lie in different components and may be similar."""
-    own = classes.select("id", "n", "minima").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    own = classes.select("id", "n", "minima", "bands").join(components.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
     labelled = buckets.join(own.select("id", "component"), "id")
     mixed = labelled.groupBy("value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     left = stored(buckets.join(mixed.select("value"), "value", "left_semi").join(own, "id"), "buckets")
     right = left.toDF(*(f"{c}_b" for c in left.columns))
     fits = (F.col("value") == F.col("value_b")) & (F.col("component") < F.col("component_b")) & _sizes_fit("n", "n_b", percent)
-    pairs = left.join(right, fits & _may_be_similar(F.col("minima"), F.col("minima_b"), percent))
+    # Of the buckets that a pair shares, only the one with the smallest value proposes it.
+    once = F.array_min(F.array_intersect("bands", "bands_b")) == F.col("value")
+    pairs = left.join(right, fits & _may_be_similar(F.col("minima"), F.col("minima_b"), percent) & once)
     return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct()
 
 
