@@ -159,7 +159,6 @@ def load_transaction_batches(
     until: str | None = None,
     replay: bool = False,
     after_step: Callable[[str, str], None] | None = None,
-    each_batch: bool = False,
     **join_opts,
 ) -> LoadReport:
     """Load every pending transaction batch into the month-partitioned transformed table.
@@ -171,9 +170,9 @@ def load_transaction_batches(
     one oldest first.  Only the months the batches touch are read and
     appended to.  Ledger records are written after the data.
 
-    By default all pending batches go through one set of Spark jobs (one scan
-    of the feed, one anti-join against the stored keys, one append);
-    ``each_batch`` loads and records them one at a time instead.  ``replay``
+    Each batch is loaded and recorded before the next one starts, so a stop
+    loses at most one batch's work and never more than one batch is held.  A
+    batch whose counts don't reconcile stays pending.  ``replay``
     processes recorded batches again and stores nothing new.
     ``after_step(ingest_date, step)`` is called after ``quarantine_written``,
     ``data_written`` and ``ledger_written``, for progress reporting or to stop
@@ -183,15 +182,10 @@ def load_transaction_batches(
     done = ledger_table.recorded(spark, lake, "transactions")
     todo = pending_dates(batch_dates(txn_feed), set() if replay else set(done), until)
     batch_rows, month_rows = [], []
-    if each_batch:
-        for d in todo:
-            raw = spread_if_narrow(txn_feed.where(F.col("ingest_date") == F.lit(d)))
-            b, m = load_batch(spark, lake, raw, d, accounts, after_step, **join_opts)
-            batch_rows.append(b)
-            month_rows.extend(m)
-    elif todo:
-        raw = spread_if_narrow(txn_feed.where(F.col("ingest_date").isin(todo)))
-        batch_rows, month_rows = load_batches(spark, lake, raw, todo, accounts, after_step, **join_opts)
+    for d in todo:
+        b, m = load_batches(spark, lake, txn_feed.where(F.col("ingest_date") == F.lit(d)), [d], accounts, after_step, **join_opts)
+        batch_rows.extend(b)
+        month_rows.extend(m)
     return LoadReport(
         spark.createDataFrame(batch_rows, RECONCILIATION_SCHEMA),
         spark.createDataFrame(month_rows, MONTH_IMPACT_SCHEMA),
@@ -247,9 +241,11 @@ def load_batches(
     for d in dates:
         s = stats.get(d, {"rows_read": 0})
         stored_months = sorted((y, m) for dd, y, m in stored_by if dd == d)
+        if s["rows_read"] != s.get("valid", 0) + s.get("rejected", 0) + s.get("duplicates", 0):
+            continue
         entries.append((d, s["rows_read"], sum(n for (dd, _, _), n in stored_by.items() if dd == d), stored_months))
     ledger_table.record(spark, lake, "transactions", entries)
-    for d in dates:
+    for d, *_ in entries:
         _notify(after_step, d, "ledger_written")
     batch_rows, month_rows = [], []
     for d in dates:
@@ -297,59 +293,6 @@ def clean_account_keys(spark: SparkSession, lake: str) -> DataFrame:
     return read_table(spark, lake, "accounts").select("account_id")
 
 
-def load_batch(
-    spark: SparkSession,
-    lake: str,
-    raw: DataFrame,
-    d: str,
-    accounts: DataFrame,
-    after_step: Callable[[str, str], None] | None = None,
-    **join_opts,
-) -> tuple[tuple, list[tuple]]:
-    """Validate, quarantine, clean and merge the rows of batch ``d``; record it last.
-
-    Returns the batch's reconciliation row and its per-month impact rows.
-    """
-    target = table_path(lake, "transactions")
-    chk = transactions.check_transactions(raw, accounts, **join_opts)
-    checked = chk.checked.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        stats = reconcile(raw, checked, ["ingest_date"]).collect()
-        s = stats[0].asDict() if stats else {"rows_read": 0, "duplicates": 0, "rejected": 0, "valid": 0}
-        replace_table(chk.rejected.drop("ingest_date"), f"{table_path(lake, 'rejected_transactions')}/ingest_date={d}")
-        _notify(after_step, d, "quarantine_written")
-        clean = transactions.clean_transactions(checked)
-        months = month_list(clean)
-        stored_keys = read_months(spark, lake, "transactions", months).select("txn_id", "year", "month")
-        new = transactions.new_rows(clean, stored_keys).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid_by_month = count_by_month(clean)
-            new_by_month = count_by_month(new)
-            n_new = sum(new_by_month.values())
-            if n_new:
-                append_months(new, target)
-        finally:
-            new.unpersist()
-        _notify(after_step, d, "data_written")
-        stored_by_month = count_by_month(
-            read_months(spark, lake, "transactions", months).where(F.col("ingest_date") == F.lit(d))
-        )
-        ledger_table.record(
-            spark, lake, "transactions", [(d, s["rows_read"], sum(stored_by_month.values()), sorted(stored_by_month))]
-        )
-        _notify(after_step, d, "ledger_written")
-    finally:
-        checked.unpersist()
-    valid = s["valid"]
-    ok = s["rows_read"] == valid + s["rejected"] + s["duplicates"]
-    batch_row = (d, s["rows_read"], s["duplicates"], s["rejected"], valid, n_new, valid - n_new, ok)
-    month_rows = []
-    for (y, m), v in sorted(valid_by_month.items()):
-        nn = new_by_month.get((y, m), 0)
-        month_rows.append((d, y, m, v, nn, v - nn))
-    return batch_row, month_rows
-
-
 def _notify(hook, d, step):
     if hook is not None:
         hook(d, step)

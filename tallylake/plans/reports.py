@@ -162,47 +162,34 @@ def spend_concentration(monthly: DataFrame, buckets: int = 10) -> DataFrame:
     return _decile_summary(placed)
 
 
-def approx_decile_placement(monthly: DataFrame, buckets: int = 10, sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
-    """Each customer's spend and decile, placed by sampled boundaries.
-
-    A seeded sample of at most about ``sample_rows`` customers, ordered by
-    (spend desc, customer id), gives the ``buckets - 1`` boundary customers;
-    every customer is then placed by comparing with those boundaries, a
-    map-only step, so larger spend never gets a larger decile.  With the
-    whole population as the sample the placement is exact; otherwise a
-    boundary's position error has a standard deviation of at most
-    ``0.5 * n / sqrt(sample_rows)`` (about 0.1% of n at the default).
+def approx_decile_placement(monthly: DataFrame, buckets: int = 10, accuracy: int = 10_000) -> DataFrame:
+    """Each customer's spend and decile, placed by boundaries from a quantile sketch.
+
+    The sketch covers all customers and misplaces a boundary by at most
+    ``n / accuracy`` positions.  Customers on either side of a boundary are
+    placed by comparing with it; only those who spend exactly a boundary's
+    amount are ranked.  Larger spend never gets a larger decile.
     """
     spend = customer_spend(monthly)
-    n = spend.count()
-    if n == 0:
+    shares = [1 - j / buckets for j in range(1, buckets)]
+    n, bounds = spend.agg(F.count("*"), F.percentile_approx("spend", shares, accuracy)).first()
+    if not n:
         return spend.withColumn("decile", F.lit(1).cast("int"))
-    fraction = min(1.0, sample_rows / n)
-    sample = spend if fraction >= 1.0 else spend.sample(fraction=fraction, seed=seed)
-    # Ranking checkpoints the sample, so its size is counted from the same rows.
-    ranked = global_positions(sample, [F.desc("spend"), F.asc("customer_id")], "_pos")
-    m = ranked.count()
-    # Boundary j is the last sampled customer of bucket j: at most buckets - 1 rows.
-    cut_points = []
-    q, rem = divmod(m, buckets)
-    end = 0
-    for j in range(1, buckets):
-        end += q + (1 if j <= rem else 0)
-        if 0 < end < m:
-            cut_points.append(end)
-    bounds = ranked.where(F.col("_pos").isin(cut_points)).select("spend", "customer_id").collect()
-    decile = F.lit(1)
-    for b in bounds:
-        after = (F.col("spend") < F.lit(b["spend"])) | (
-            (F.col("spend") == F.lit(b["spend"])) & (F.col("customer_id") > F.lit(b["customer_id"]))
-        )
-        decile = decile + F.when(after, 1).otherwise(0)
-    return spend.withColumn("decile", decile.cast("int"))
+    above = sum((F.col("spend") < F.lit(b)).cast("int") for b in bounds)
+    placed = spend.withColumn("decile", above + 1)
+    on_bound = F.col("spend").isin(bounds)
+    # Positions among the ranked customers are moved on by those with other amounts above.
+    amounts = sorted(set(bounds))
+    others = [F.count_if((F.col("spend") > F.lit(b)) & ~on_bound) for b in amounts]
+    moved = F.create_map(*(F.lit(x) for pair in zip(amounts, spend.agg(*others).first(), strict=True) for x in pair))
+    tied = global_positions(spend.where(on_bound), [F.desc("spend"), F.asc("customer_id")], "_pos")
+    tied = tied.withColumn("decile", equal_count_bucket(F.col("_pos") + moved[F.col("spend")], n, buckets)).drop("_pos")
+    return placed.where(~on_bound).unionByName(tied)
 
 
-def approx_spend_deciles(monthly: DataFrame, buckets: int = 10, sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
-    """Spend deciles from sampled boundaries instead of one global ordering of all customers."""
-    return _decile_summary(approx_decile_placement(monthly, buckets, sample_rows, seed))
+def approx_spend_deciles(monthly: DataFrame, buckets: int = 10) -> DataFrame:
+    """Spend deciles from approximate boundaries instead of one global ordering of all customers."""
+    return _decile_summary(approx_decile_placement(monthly, buckets))
 
 
 def approx_segment_customers(monthly: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -259,7 +246,8 @@ def month_filter(months: list[tuple[int, int]]) -> Column:
 def _in_period(fact: DataFrame, start: str, end: str, by_partition: bool) -> DataFrame:
     debits = fact.where(F.col("txn_type") == "DEBIT")
     if by_partition:
-        return debits.where(month_filter(period_months(start, end)))
+        # Opens only the period's months; the dates below cut its first and last one.
+        debits = debits.where(month_filter(period_months(start, end)))
     return debits.where((F.col("txn_date") >= F.lit(start).cast("date")) & (F.col("txn_date") < F.lit(end).cast("date")))
 
 
@@ -290,7 +278,9 @@ def period_segment_volume(fact: DataFrame, start: str = "2025-07-01", end: str =
 
 
 def period_top_customers_from_mart(monthly: DataFrame, start: str = "2025-10-01", end: str = "2026-07-01", k: int = 10) -> DataFrame:
-    """The period top-``k`` answered from the monthly customer mart."""
+    """The period top-``k`` answered from the monthly customer mart; the period must be whole months."""
+    if not (start.endswith("-01") and end.endswith("-01")):
+        raise ValueError(f"the monthly mart can't answer a period that is not whole months: {start} to {end}")
     rows = monthly.where(month_filter(period_months(start, end)))
     agg = rows.groupBy("customer_id").agg(F.sum("total_debit").cast("decimal(32,2)").alias("total_spend"))
     return agg.orderBy(F.desc("total_spend"), F.asc("customer_id")).limit(k)

@@ -16,7 +16,10 @@ from tallylake.sources.lake import read_table, schema_of, table_path
 
 
 def ledger(spark: SparkSession, lake: str, stage: str | None = None) -> DataFrame:
+    """One row per stage and batch; of a batch that was recorded again after more files, the last."""
     df = read_table(spark, lake, "ledger")
+    last = F.max_by(F.struct("*"), F.struct("rows_read", "new_rows"))
+    df = df.groupBy("stage", "ingest_date").agg(last.alias("r")).select("r.*")
     return df if stage is None else df.where(F.col("stage") == stage)
 
 
@@ -30,12 +33,12 @@ def recorded(spark: SparkSession, lake: str, stage: str) -> dict[str, dict]:
 
 
 def record(spark: SparkSession, lake: str, stage: str, entries: list[tuple]) -> None:
-    """Append ``(ingest_date, rows_read, new_rows, months)`` entries not yet recorded for ``stage``."""
+    """Append ``(ingest_date, rows_read, new_rows, months)`` entries that ``stage`` has not recorded with as many rows."""
     done = recorded(spark, lake, stage)
     rows = [
         (stage, d, rows_read, new_rows, [(y, m) for y, m in months])
         for d, rows_read, new_rows, months in entries
-        if d not in done
+        if d not in done or rows_read > done[d]["rows_read"]
     ]
     if rows:
         spark.createDataFrame(rows, schema_of("ledger")).coalesce(1).write.mode("append").parquet(

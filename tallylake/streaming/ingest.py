@@ -12,13 +12,21 @@ twice or skips one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallylake.plans.loads import clean_account_keys, load_batches
-from tallylake.sources import ledger as ledger_table
-from tallylake.sources.feeds import batch_dates, feed_schema
+from tallylake.plans.loads import RECONCILIATION_SCHEMA, clean_account_keys, load_batches
+from tallylake.sources.feeds import TXN_COLUMNS, batch_dates, feed_schema, string_schema
+from tallylake.sources.lake import table_path
+
+
+def _landed(reader: DataStreamReader | DataFrameReader, landing: str, fmt: str) -> DataFrame:
+    if fmt == "csv":
+        # Columns are matched by the header's names; another order is an error, not a shift.
+        reader = reader.schema(string_schema(TXN_COLUMNS + ["ingest_date"])).option("header", "true").option("enforceSchema", "false")
+        return reader.csv(landing).withColumn("source_file", F.col("_metadata.file_path"))
+    return reader.schema(feed_schema("txn_feed")).format(fmt).load(landing)
 
 
 def transaction_stream(spark: SparkSession, landing: str, fmt: str = "parquet") -> DataFrame:
@@ -28,24 +36,26 @@ def transaction_stream(spark: SparkSession, landing: str, fmt: str = "parquet")
     their file path as ``source_file``; landed Parquet extracts carry it as a
     column.
     """
-    if fmt == "csv":
-        from tallylake.sources.feeds import TXN_COLUMNS, string_schema
+    return _landed(spark.readStream, landing, fmt)
 
-        schema = string_schema(TXN_COLUMNS + ["ingest_date"])
-        return (
-            spark.readStream.schema(schema).option("header", "true").csv(landing)
-            .withColumn("source_file", F.col("_metadata.file_path"))
-        )
-    return spark.readStream.schema(feed_schema("txn_feed")).format(fmt).load(landing)
 
+def transaction_rows(spark: SparkSession, landing: str, fmt: str = "parquet") -> DataFrame:
+    """The same rows as a table of all that has landed so far."""
+    return _landed(spark.read, landing, fmt)
 
-def apply_batches(spark: SparkSession, lake: str, rows: DataFrame, **join_opts) -> None:
-    """Load every ingest date present in ``rows`` that the ledger does not hold yet."""
-    done = ledger_table.recorded(spark, lake, "transactions")
-    todo = [d for d in batch_dates(rows) if d not in done]
-    if todo:
-        accounts = clean_account_keys(spark, lake)
-        load_batches(spark, lake, rows.where(F.col("ingest_date").isin(todo)), todo, accounts, **join_opts)
+
+def apply_batches(spark: SparkSession, lake: str, rows: DataFrame, **join_opts) -> DataFrame:
+    """Load every ingest date present in ``rows``; returns the reconciliation of each.
+
+    A date that was loaded before is loaded again: rows already stored are
+    left alone, new ones are added, and its quarantine is replaced.
+    """
+    accounts = clean_account_keys(spark, lake)
+    found = []
+    for d in batch_dates(rows):
+        batches, _ = load_batches(spark, lake, rows.where(F.col("ingest_date") == d), [d], accounts, **join_opts)
+        found.extend(batches)
+    return spark.createDataFrame(found, RECONCILIATION_SCHEMA)
 
 
 def start_transaction_ingest(
@@ -61,11 +71,12 @@ def start_transaction_ingest(
     """Start the ingest stream; ``available_now`` drains what has landed and stops."""
 
     def each(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply_batches(batch.sparkSession, lake, batch, **join_opts)
-        finally:
-            batch.unpersist()
+        # A batch's files may land in several triggers, so each date seen is read whole.
+        dates = batch_dates(batch)
+        if dates:
+            landed = transaction_rows(batch.sparkSession, landing, fmt).where(F.col("ingest_date").isin(dates))
+            checked = apply_batches(batch.sparkSession, lake, landed, **join_opts)
+            checked.write.mode("append").parquet(table_path(lake, "ingest_reconciliation"))
 
     writer = transaction_stream(spark, landing, fmt).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:

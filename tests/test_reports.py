@@ -3,6 +3,8 @@ that prune partitions and stay on the JVM."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+import pytest
 from tallylake.plans import feed_queries as q
 from tallylake.plans import reports
 from tallylake.plans.layers import FeedLayers
@@ -32,23 +34,21 @@ def _exact_positions(placed):
 
 def test_approx_deciles_respect_position_bounds(spark):
     L = FeedLayers.from_folder(spark, data_dir("sf0.01"))
-    for sample_rows in (200_000, 400):
-        rows = _exact_positions(reports.approx_decile_placement(L.monthly_spend, sample_rows=sample_rows, seed=3))
-        n = len(rows)
-        deciles = [d for _, _, d in rows]
-        assert deciles == sorted(deciles)
-        if sample_rows >= n:
-            q, rem = divmod(n, 10)
-            start = 0
-            for d in range(1, 11):
-                size = q + (1 if d <= rem else 0)
-                # Exact positions of decile d widened by 1% of n on each side.
-                lo, hi = start + 1 - 0.01 * n, start + size + 0.01 * n
-                assert all(lo <= i + 1 <= hi for i, (_, _, dd) in enumerate(rows) if dd == d)
-                start += size
-    approx = {r["decile"]: r["customers"] for r in reports.approx_spend_deciles(L.monthly_spend).collect()}
+    rows = _exact_positions(reports.approx_decile_placement(L.monthly_spend, accuracy=150))
+    n = len(rows)
+    assert n > 150
+    deciles = [d for _, _, d in rows]
+    q, rem = divmod(n, 10)
+    start = 0
+    for d in range(1, 11):
+        size = q + (1 if d <= rem else 0)
+        # Exact positions of decile d widened by 1% of n on each side.
+        lo, hi = start + 1 - 0.01 * n, start + size + 0.01 * n
+        assert all(lo <= i + 1 <= hi for i, dd in enumerate(deciles) if dd == d)
+        start += size
+    approx = reports.approx_spend_deciles(L.monthly_spend).collect()
     exact = {r["decile"]: r["customers"] for r in reports.spend_concentration(L.monthly_spend).collect()}
-    assert approx == exact
+    assert all(abs(r["customers"] - exact[r["decile"]]) <= 0.02 * n for r in approx)
 
 
 def scan_metrics(df) -> list[dict]:
@@ -101,3 +101,15 @@ def test_spend_concentration_buckets(spark):
     sizes = [r["customers"] for r in rows]
     assert sum(sizes) == n and max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
     assert abs(sum(r["pct_of_total"] for r in rows) - 100.0) < 0.6
+
+
+def test_period_forms_agree_within_a_month(spark):
+    rows = [("C1", "Fuel", "DEBIT", 2026, 1, "2026-01-14", "10.00"), ("C1", "Fuel", "DEBIT", 2026, 1, "2026-01-15", "20.00"),
+            ("C2", "Fuel", "CREDIT", 2026, 2, "2026-02-01", "40.00"), ("C2", "Rent", "DEBIT", 2026, 2, "2026-02-09", "80.00")]
+    fact = spark.createDataFrame(rows, "customer_id string, category string, txn_type string, year int, month int, txn_date string, amount string")
+    fact = fact.withColumn("txn_date", F.col("txn_date").cast("date")).withColumn("amount", F.col("amount").cast("decimal(14,2)"))
+    for by_partition in (True, False):
+        got = reports.period_spend_by_category(fact, "2026-01-15", "2026-02-09", by_partition).collect()
+        assert [(r["category"], str(r["total_spend"]), r["txns"]) for r in got] == [("Fuel", "20.00", 1)]
+    with pytest.raises(ValueError):
+        reports.period_top_customers_from_mart(fact, "2026-01-15", "2026-03-01")

@@ -12,6 +12,7 @@ from tallylake.plans.layers import FeedLayers
 from tallylake.plans.loads import build_curated_layer, load_transaction_batches, refresh_dimensions
 from tallylake.sources.feeds import CUSTOMER_COLUMNS, TXN_COLUMNS, read_csv_extracts, read_jsonl_extracts
 from tallylake.sources.lake import read_table
+from tallylake.sources.ledger import ledger
 from tallylake.streaming.ingest import start_transaction_ingest
 from tallylake.streaming.monthly_mart import start_monthly_mart_stream
 
@@ -52,17 +53,6 @@ def test_jsonl_extracts_keep_unreadable_lines(spark, tmp_path):
     assert sorted((r["customer_id"] or "", r["ingest_date"]) for r in rows) == [("", "2026-07-31"), ("C1", "2026-07-31")]
 
 
-def test_each_batch_equals_together(spark, tmp_path):
-    L = FeedLayers.from_folder(spark, data_dir("sf0.001"))
-    lakes = [str(tmp_path / "a"), str(tmp_path / "b")]
-    for lake, each in zip(lakes, (True, False)):
-        refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
-        load_transaction_batches(spark, lake, L.txn_feed, each_batch=each)
-    a, b = (read_table(spark, lake, "transactions") for lake in lakes)
-    assert diff(a, b) == 0
-    assert diff(a, L.stored) == 0
-
-
 def test_full_refresh_equals_incremental(spark, tmp_path):
     L = FeedLayers.from_folder(spark, data_dir("sf0.001"))
     lake = str(tmp_path / "lake")
@@ -92,6 +82,24 @@ def test_ingest_stream_with_restart_equals_batch_load(spark, tmp_path):
     assert os.path.isdir(ckpt)
 
 
+def test_ingest_stream_keeps_files_that_land_later(spark, tmp_path):
+    L = FeedLayers.from_folder(spark, data_dir("sf0.001"))
+    streamed, loaded, landing = (str(tmp_path / d) for d in ("streamed", "loaded", "landing"))
+    date = L.txn_feed.agg(F.max("ingest_date")).first()[0]
+    one = L.txn_feed.where(F.col("ingest_date") == date)
+    for lake in (streamed, loaded):
+        refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    for part in (0, 1):
+        rows = one.where(F.pmod(F.hash("txn_id"), F.lit(2)) == part)
+        rows.drop("ingest_date").write.mode("append").parquet(f"{landing}/ingest_date={date}")
+        start_transaction_ingest(spark, streamed, landing, str(tmp_path / "ckpt")).awaitTermination()
+    load_transaction_batches(spark, loaded, one)
+    for table in ("transactions", "rejected_transactions"):
+        assert diff(read_table(spark, streamed, table), read_table(spark, loaded, table)) == 0, table
+    entry = ["ingest_date", "rows_read", "new_rows"]
+    assert diff(ledger(spark, streamed).select(*entry), ledger(spark, loaded).select(*entry)) == 0
+
+
 def test_mart_stream_equals_batch_mart(spark, tmp_path):
     L = FeedLayers.from_folder(spark, data_dir("sf0.001"))
     lake, ckpt = str(tmp_path / "lake"), str(tmp_path / "ckpt")
@@ -119,15 +127,13 @@ def test_flat_folder_extracts_get_the_given_date(spark, tmp_path):
 
 
 def test_restart_at_any_step_matches_an_uninterrupted_run(spark, tmp_path):
-    from tallylake.sources.ledger import ledger
-
     L = FeedLayers.from_folder(spark, data_dir("sf0.001"))
     dates = sorted(r[0] for r in L.txn_feed.select("ingest_date").distinct().collect())
 
     class Stop(Exception):
         pass
 
-    def build(lake, stop_at=None, each=False):
+    def build(lake, stop_at=None):
         refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
 
         def hook(d, step):
@@ -136,17 +142,15 @@ def test_restart_at_any_step_matches_an_uninterrupted_run(spark, tmp_path):
 
         if stop_at:
             try:
-                load_transaction_batches(spark, lake, L.txn_feed, after_step=hook, each_batch=each)
+                load_transaction_batches(spark, lake, L.txn_feed, after_step=hook)
             except Stop:
                 pass
-        load_transaction_batches(spark, lake, L.txn_feed, each_batch=each)
+        load_transaction_batches(spark, lake, L.txn_feed)
         return lake
 
     whole = build(str(tmp_path / "whole"))
-    cases = [((dates[1], "quarantine_written"), False), ((dates[2], "data_written"), True),
-             ((dates[0], "data_written"), False)]
-    for i, (stop_at, each) in enumerate(cases):
-        lake = build(str(tmp_path / f"stopped{i}"), stop_at, each)
+    for i, stop_at in enumerate([(dates[1], "quarantine_written"), (dates[2], "data_written"), (dates[0], "data_written")]):
+        lake = build(str(tmp_path / f"stopped{i}"), stop_at)
         for table in ("transactions", "rejected_transactions"):
             assert diff(read_table(spark, whole, table), read_table(spark, lake, table)) == 0, (stop_at, table)
         cols = ["stage", "ingest_date", "rows_read", "new_rows"]
