@@ -64,7 +64,7 @@ def text_counts(buf: np.ndarray, off: np.ndarray) -> np.ndarray:
     breaks = np.flatnonzero(buf == 10)
     begin = np.unique(np.concatenate((off[:-1], breaks + 1)))
     begin = begin[begin < len(buf)]
-    end = np.append(begin[1:], len(buf))
+    end = np.append(begin[1:], len(buf))[: len(begin)]
     end = end - ((buf[end - 1] == 10) if len(end) else 0)
     full = np.searchsorted(starts, end) > np.searchsorted(starts, begin)
     begin, end = begin[full], end[full]
