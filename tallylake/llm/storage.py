@@ -15,7 +15,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs only its own tasks.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
