@@ -148,10 +148,10 @@ def _judge(forest: IsolationForest | None, least: float):
     kinds = [StructField(c, LongType()) for c in COUNTS] + [StructField("base_failed", BooleanType()), StructField("path_length", DoubleType()), StructField("kept", BooleanType())]
 
     def judge(texts: pa.Array) -> pa.Array:
-        counts = [text_counts(buf, off) for _, _, buf, off in pieces(texts)]
-        counts = np.concatenate(counts) if counts else np.zeros((0, 9), np.int64)
+        parts = [text_counts(buf, off) for _, _, buf, off in pieces(texts)] or [np.zeros((0, 9), np.int64)]
+        counts = np.concatenate(parts)
         failed = (counts[:, 0] < 50) | (100 * counts[:, 4] > 50 * counts[:, 0])
-        paths = forest.paths(rule_statistics(counts)) if forest else np.full(len(counts), np.inf)
+        paths = np.concatenate([forest.paths(rule_statistics(part)) for part in parts]) if forest else np.full(len(counts), np.inf)
         columns = [*(pa.array(counts[:, i]) for i in range(5)), pa.array(failed), pa.array(paths), pa.array(~failed & (paths >= least))]
         return pa.StructArray.from_arrays(columns, names=[k.name for k in kinds])
 

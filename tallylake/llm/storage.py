@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.session import scratch_path
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, megabytes: int = 4) -> Iterator[None]:
+    """Bound the bytes of text that Spark hands to Python at once; a longer text still comes whole."""
+    before = spark.conf.get(BATCH_BYTES)
+    spark.conf.set(BATCH_BYTES, str(megabytes << 20))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES, before)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to shared storage and return the written table.
@@ -15,7 +31,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     lost executor costs only its own tasks.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
