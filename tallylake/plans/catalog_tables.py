@@ -3,8 +3,8 @@
 The five curated tables are registered as external Parquet tables over the
 lake's folders; month-partitioned ones are repaired so newly written months
 become visible.  ``fact_transactions_flat`` is an unpartitioned copy of the
-fact table, rewritten only when the curated layer has built batches it does
-not reflect yet, so registering again changes nothing.
+fact table, rewritten only when the fact table was written since the last
+copy, so registering again changes nothing.
 """
 
 from __future__ import annotations
@@ -44,12 +44,12 @@ def register_lake_tables(spark: SparkSession, lake: str, database: str = "tallyl
         _create(spark, database, t, table_path(lake, t), False)
         spark.catalog.refreshTable(f"`{database}`.`{t}`")
 
-    built = set(ledger_table.recorded(spark, lake, "curated"))
-    copied = set(ledger_table.recorded(spark, lake, "flat_copy"))
+    versions = ledger_table.built_from(spark, lake)
+    current = versions.get("fact_transactions", "")
     flat_path = table_path(lake, FLAT)
-    if built - copied or not table_exists(spark, lake, FLAT):
+    if versions.get(FLAT) != current or not table_exists(spark, lake, FLAT):
         replace_table(read_table(spark, lake, "fact_transactions"), flat_path)
-        ledger_table.record(spark, lake, "flat_copy", [(d, None, None, []) for d in sorted(built - copied)])
+        ledger_table.set_built_from(spark, lake, FLAT, current)
     _create(spark, database, FLAT, flat_path, False)
     spark.catalog.refreshTable(f"`{database}`.`{FLAT}`")
     return catalog_report(spark, database)

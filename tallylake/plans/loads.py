@@ -12,6 +12,7 @@ assume a single writer per lake.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -25,7 +26,7 @@ from tallylake.plans import curated, dimensions, transactions
 from tallylake.plans.validation import reconcile
 from tallylake.session import ensure_checkpoint_dir
 from tallylake.sources import ledger as ledger_table
-from tallylake.sources.feeds import batch_dates, latest_snapshot_date
+from tallylake.sources.feeds import batch_dates, latest_snapshot_date, snapshot_content
 from tallylake.sources.lake import (
     MONTHLY_TABLES,
     append_months,
@@ -88,19 +89,18 @@ def refresh_dimensions(
     """Replace customers, then accounts and investments, from their latest snapshots.
 
     Accounts and investments check owners against the customers just written.
-    When every feed's latest snapshot is already loaded (and ``force`` is not
-    set) nothing is rewritten and the recorded reconciliation is returned.
+    When every feed's latest snapshot is already loaded with the same rows (and
+    ``force`` is not set) nothing is rewritten and the recorded reconciliation
+    is returned; a corrected snapshot of the same date is loaded again.
     Returns one row per table: snapshot_date, rows_read, duplicates, valid,
     rejected and ok (rows_read = valid + rejected + duplicates).
     """
-    snapshot = {
-        "customers": latest_snapshot_date(customer_feed),
-        "accounts": latest_snapshot_date(account_feed),
-        "investments": latest_snapshot_date(trade_feed),
-    }
+    feeds = dict(zip(DIMENSION_FEEDS, (customer_feed, account_feed, trade_feed)))
+    snapshot = {t: latest_snapshot_date(feed) for t, feed in feeds.items()}
+    content = {t: snapshot_content(feed, snapshot[t]) for t, feed in feeds.items()}
     previous = {r["table_name"]: r for r in read_table(spark, lake, "dimension_ledger").collect()}
     loaded = all(
-        t in previous and previous[t]["snapshot_date"] == snapshot[t] and table_exists(spark, lake, t)
+        t in previous and previous[t]["content"] == content[t] and table_exists(spark, lake, t)
         for t in DIMENSION_FEEDS
     )
     if not loaded or force:
@@ -112,8 +112,9 @@ def refresh_dimensions(
         inv = dimensions.check_investments(trade_feed, customers, snapshot["investments"], **join_opts)
         rows.append(_write_dimension(spark, lake, "accounts", acct))
         rows.append(_write_dimension(spark, lake, "investments", inv))
+        rows = [(*r, content[r[0]]) for r in rows]
         replace_table(spark.createDataFrame(rows, schema_of("dimension_ledger")).coalesce(1), table_path(lake, "dimension_ledger"))
-        previous = {r[0]: dict(zip(["table_name", "snapshot_date", "rows_read", "duplicates", "valid", "rejected"], r)) for r in rows}
+        previous = {r[0]: dict(zip(schema_of("dimension_ledger").names, r)) for r in rows}
     report = [
         (t, previous[t]["snapshot_date"], previous[t]["rows_read"], previous[t]["duplicates"], previous[t]["valid"],
          previous[t]["rejected"],
@@ -314,9 +315,11 @@ def build_curated_layer(
     and the curated ledger does not (up to an inclusive ``until``).  Every
     month holding stored rows of a pending batch is rebuilt from all stored
     rows of that month.  The enrichment is checked per month before anything
-    is written.  The lifetime marts are rebuilt whole.  ``full_refresh``
-    rebuilds every table completely.  Returns the rows per curated table and
-    month after the run.
+    is written.  The account mart is then rebuilt whole, and so is the
+    portfolio mart, which also follows new trades and customers without a new
+    batch.  ``full_refresh`` rebuilds every table completely; with ``until`` it
+    still covers later batches that were built before.  Returns the rows per
+    curated table and month after the run.
     """
     if not table_exists(spark, lake, "customers"):
         raise StageOrderError("dimensions must be refreshed before the curated layer is built")
@@ -324,33 +327,42 @@ def build_curated_layer(
     built = ledger_table.recorded(spark, lake, "curated")
     candidates = {d: e for d, e in loaded.items() if e["months"]}
     if full_refresh:
-        pending = sorted(d for d in candidates if until is None or d <= until)
+        pending = sorted(d for d in candidates if until is None or d <= until or d in built)
     else:
         pending = pending_dates(list(candidates), set(built), until)
     months = sorted({m for d in pending for m in candidates[d]["months"]})
-    if pending and months:
+    customers = read_table(spark, lake, "customers")
+    marts = []
+    if months:
         accounts = read_table(spark, lake, "accounts")
-        customers = read_table(spark, lake, "customers")
         txn = read_months(spark, lake, "transactions", months)
         fact = curated.build_fact(txn, accounts, customers, **join_opts).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             _check_join(txn, fact)
             write = replace_months_fully if full_refresh else overwrite_months
+            # Named before the write, so that copies of the table notice even a run that stops here.
+            ledger_table.set_built_from(spark, lake, "fact_transactions", uuid.uuid4().hex)
             write(fact, table_path(lake, "fact_transactions"))
         finally:
             fact.unpersist()
         fact_months = read_months(spark, lake, "fact_transactions", months)
         all_fact = read_table(spark, lake, "fact_transactions")
-        investments = read_table(spark, lake, "investments")
-        enriched = curated.enrich_investments(investments, customers, **join_opts)
-        # The four marts read only the fact table just written (or the
-        # dimensions), so their jobs run side by side.
-        run_together(
+        marts += [
             lambda: write(curated.monthly_spend_by_customer(fact_months), table_path(lake, "monthly_spend_by_customer")),
             lambda: write(curated.category_summary_monthly(fact_months), table_path(lake, "category_summary_monthly")),
             lambda: replace_table(curated.account_summary(all_fact), table_path(lake, "account_summary")),
-            lambda: replace_table(curated.portfolio_summary(enriched), table_path(lake, "portfolio_summary")),
-        )
+        ]
+    owners_and_trades = " | ".join(
+        r["content"] or "" for r in read_table(spark, lake, "dimension_ledger").where("table_name != 'accounts'").orderBy("table_name").collect()
+    )
+    if months or ledger_table.built_from(spark, lake).get("portfolio_summary") != owners_and_trades:
+        enriched = curated.enrich_investments(read_table(spark, lake, "investments"), customers, **join_opts)
+        marts.append(lambda: replace_table(curated.portfolio_summary(enriched), table_path(lake, "portfolio_summary")))
+    if marts:
+        # The marts read only the fact table just written or the dimensions, so their jobs run side by side.
+        run_together(*marts)
+        ledger_table.set_built_from(spark, lake, "portfolio_summary", owners_and_trades)
+    if months:
         ledger_table.record(spark, lake, "curated", [(d, None, None, candidates[d]["months"]) for d in pending])
     return curated_counts(spark, lake)
 

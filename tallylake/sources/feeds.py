@@ -105,6 +105,15 @@ def snapshot_rows(feed: DataFrame, ingest_date: str | None) -> DataFrame:
     return feed.where(F.col("ingest_date") == F.lit(ingest_date))
 
 
+def snapshot_content(feed: DataFrame, ingest_date: str | None) -> str:
+    """A short text that changes when a snapshot's date or any of its rows does."""
+    values = [F.col(c) for c in feed.columns]
+    # Hashes skip nulls, so which values are null is hashed as well.
+    row = F.xxhash64(*values, *(v.isNull() for v in values)).cast("decimal(38,0)")
+    rows, total = snapshot_rows(feed, ingest_date).agg(F.count(F.lit(1)), F.sum(row)).first()
+    return f"{ingest_date} {rows} {total}"
+
+
 def batch_dates(feed: DataFrame) -> list[str]:
     """Distinct ingest dates of a feed, ascending: one small value per batch."""
     return [r[0] for r in feed.select("ingest_date").distinct().orderBy("ingest_date").collect()]

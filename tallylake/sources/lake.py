@@ -13,6 +13,7 @@ Layout under a lake root::
     curated/fact_transactions_flat                      unpartitioned copy
     state/ledger                                        one row per finished stage and batch
     state/dimensions                                    one row per loaded snapshot
+    state/built_from                                    which input a derived table reflects
 
 Tables are read with declared schemas, so partition values keep their types
 (``ingest_date`` stays text) whatever the session's inference settings.
@@ -55,7 +56,8 @@ SCHEMAS = {
     "ledger": "stage string, ingest_date string, rows_read bigint, new_rows bigint, "
     "months array<struct<year:int,month:int>>",
     "dimension_ledger": "table_name string, snapshot_date string, rows_read bigint, duplicates bigint, "
-    "valid bigint, rejected bigint",
+    "valid bigint, rejected bigint, content string",
+    "built_from": "table_name string, source string",
 }
 SCHEMAS["fact_transactions_flat"] = SCHEMAS["fact_transactions"]
 
@@ -75,6 +77,7 @@ _FOLDERS = {
     "rejected_transactions": "rejected/transactions",
     "ledger": "state/ledger",
     "dimension_ledger": "state/dimensions",
+    "built_from": "state/built_from",
 }
 
 

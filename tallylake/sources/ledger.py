@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.sources.lake import read_table, schema_of, table_path
+from tallylake.sources.lake import read_table, replace_table, schema_of, table_path
 
 
 def ledger(spark: SparkSession, lake: str, stage: str | None = None) -> DataFrame:
@@ -38,9 +38,19 @@ def record(spark: SparkSession, lake: str, stage: str, entries: list[tuple]) ->
     rows = [
         (stage, d, rows_read, new_rows, [(y, m) for y, m in months])
         for d, rows_read, new_rows, months in entries
-        if d not in done or rows_read > done[d]["rows_read"]
+        if d not in done or (rows_read or 0) > (done[d]["rows_read"] or 0)
     ]
     if rows:
         spark.createDataFrame(rows, schema_of("ledger")).coalesce(1).write.mode("append").parquet(
             table_path(lake, "ledger")
         )
+
+
+def built_from(spark: SparkSession, lake: str) -> dict[str, str]:
+    """Per derived table, the version of the input that it reflects (one small row per table)."""
+    return {r["table_name"]: r["source"] for r in read_table(spark, lake, "built_from").collect()}
+
+
+def set_built_from(spark: SparkSession, lake: str, table: str, source: str) -> None:
+    rows = sorted({**built_from(spark, lake), table: source}.items())
+    replace_table(spark.createDataFrame(rows, schema_of("built_from")).coalesce(1), table_path(lake, "built_from"))

@@ -1,13 +1,9 @@
 """The monthly customer spending mart kept current from a stream of stored rows.
 
-Stored transaction files are read as a stream in the order they are written,
-enriched with the clean accounts and customers (stream-static joins), and
-aggregated by year, month, customer and segment.  The streaming aggregate
-keeps running totals in the state store (checkpointed, so a restart resumes
-exactly); each micro-batch emits the updated groups with their complete
-totals, which replace the matching rows of their month partitions.  Because
-the emitted values are totals, not increments, repeating a micro-batch after
-a restart writes the same rows again.
+Stored transaction files are read as a stream.  Each micro-batch only tells
+which months have new files; those months are rebuilt from all their stored
+rows.  So the stream keeps no running totals, and repeating a micro-batch after
+a restart, or reading files that compaction rewrote, gives the same mart.
 """
 
 from __future__ import annotations
@@ -16,27 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallylake.plans.curated import build_fact, monthly_spend_by_customer
-from tallylake.session import ensure_checkpoint_dir
 from tallylake.sources.lake import month_list, overwrite_months, read_months, read_table, schema_of, table_path
 
 MART = "monthly_spend_by_customer"
-KEYS = ["year", "month", "customer_id", "segment"]
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def upsert_months(spark: SparkSession, lake: str, updates: DataFrame, table: str = MART) -> None:
-    """Replace the rows of ``updates``' keys in their month partitions, keeping the others."""
-    months = month_list(updates)
-    if not months:
-        return
-    current = read_months(spark, lake, table, months)
-    cond = [current[k].eqNullSafe(updates[k]) for k in KEYS]
-    kept = current.join(updates, cond, "left_anti")
-    columns = schema_of(table).fieldNames()
-    merged = kept.select(*columns).unionByName(updates.select(*columns))
-    # The months are read and rewritten by one job: cut the lineage first.
-    ensure_checkpoint_dir(spark)
-    overwrite_months(merged.checkpoint(eager=True), table_path(lake, table))
 
 
 def start_monthly_mart_stream(
@@ -47,17 +25,17 @@ def start_monthly_mart_stream(
     **join_opts,
 ) -> StreamingQuery:
     """Start the mart stream over the lake's stored transactions."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stored = spark.readStream.schema(schema_of("transactions")).parquet(table_path(lake, "transactions"))
-    accounts = read_table(spark, lake, "accounts")
-    customers = read_table(spark, lake, "customers")
-    totals = monthly_spend_by_customer(build_fact(stored, accounts, customers, **join_opts))
 
-    def each(batch: DataFrame, epoch_id: int) -> None:
-        upsert_months(batch.sparkSession, lake, batch)
+    def rebuild(batch: DataFrame, epoch_id: int) -> None:
+        months = month_list(batch)
+        if months:
+            session = batch.sparkSession
+            rows = read_months(session, lake, "transactions", months)
+            fact = build_fact(rows, read_table(session, lake, "accounts"), read_table(session, lake, "customers"), **join_opts)
+            overwrite_months(monthly_spend_by_customer(fact), table_path(lake, MART))
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(each).option("checkpointLocation", checkpoint)
+    writer = stored.select("year", "month").writeStream.foreachBatch(rebuild).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
