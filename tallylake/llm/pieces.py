@@ -188,7 +188,7 @@ def piece_coders(path: str, seed: int = 0, skip: float = 0.1) -> tuple[Callable[
     model = PieceModel(path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        found = [model.encode(buf, off, seed, skip) for _, _, buf, off in pieces(texts, 4 << 20)]
+        found = [model.encode(buf, off, seed, skip) for _, _, buf, off in pieces(texts, 1 << 20)]
         ids = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
         ends = np.concatenate([[0], *(f[1] for f in found)]).cumsum().astype(np.int32)
         nulls = np.asarray(texts.is_null())
