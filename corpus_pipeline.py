@@ -18,11 +18,20 @@ from tallylake.llm.near_duplicates import near_duplicates
 from tallylake.llm.personal_data import redacted, with_personal_data
 from tallylake.llm.pieces import piece_coders
 from tallylake.llm.quality import quality_rule
-from tallylake.llm.storage import broadcast_within, stored
+from tallylake.llm.storage import BATCH_BYTES, broadcast_within, stored
+
+
+def bound_batches(spark: SparkSession, megabytes: int = 4) -> None:
+    """Hand texts to Python in small batches for the rest of the session.
+
+    These stages are written by their caller, after they have returned.
+    """
+    spark.conf.set(BATCH_BYTES, str(megabytes << 20))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
+    bound_batches(spark)
     judge = quality_rule(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(judge("text")["kept"])
 
@@ -47,6 +56,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the piece ids of every text, with a tenth of the merges skipped."""
+    bound_batches(spark)
     encode, _ = piece_coders(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return docs.withColumn("ids", encode("text"))
 

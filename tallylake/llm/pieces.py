@@ -188,11 +188,14 @@ def piece_coders(path: str, seed: int = 0, skip: float = 0.1) -> tuple[Callable[
     model = PieceModel(path)
 
     def encode(texts: pa.Array) -> pa.Array:
-        found = [model.encode(buf, off, seed, skip) for _, _, buf, off in pieces(texts, 1 << 20)]
-        ids = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
-        ends = np.concatenate([[0], *(f[1] for f in found)]).cumsum().astype(np.int32)
+        found, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+        for _, _, buf, off in pieces(texts, 1 << 20):
+            ids, n = model.encode(buf, off, seed, skip)
+            found.append(ids.astype(np.int32))
+            lengths.append(n)
+        ends = np.concatenate(lengths).cumsum().astype(np.int32)
         nulls = np.asarray(texts.is_null())
-        return pa.ListArray.from_arrays(pa.array(ends, mask=np.append(nulls, False)), pa.array(ids, pa.int32()))
+        return pa.ListArray.from_arrays(pa.array(ends, mask=np.append(nulls, False)), pa.array(np.concatenate(found)))
 
     def decode(ids: pa.Array) -> pa.Array:
         return pa.array([None if x.values is None else model.decode(x.values.to_numpy()) for x in ids], pa.string())
