@@ -46,6 +46,21 @@ def _matches(texts: DataFrame, keys: list[str], weights: dict[str, float], other
     return scored.select(*keys, best.alias("best")).select(*keys, "best.*").where(F.col("score") >= least)
 
 
+def _telling_words(template: dict[str, float], uses: dict[str, int], least: float) -> list[str]:
+    """Words, as little used as possible, of which every text that matches the template has one.
+
+    A text's cosine to a template is at most the norm of the weights of the
+    words they share, so a text with none of these words stays below ``least``.
+    """
+    rest, telling = sum(v * v for v in template.values()), []
+    for word in sorted(template, key=lambda w: ((uses.get(w, 0) + 1) / template[w] ** 2, w)):
+        if rest < least * least - 1e-9:
+            break
+        telling.append(word)
+        rest -= template[word] ** 2
+    return telling
+
+
 def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.7, path_col: str = "path", text_col: str = "text") -> DataFrame:
     """Licence of every file: ``path, own_licence, score, licence, inherited_from``.
 
@@ -68,11 +83,11 @@ def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: flo
         norm = sum(v * v for v in own.values()) ** 0.5
         ready[name] = {w: v / norm for w, v in own.items()}
 
-    # A match needs a word that few files use; lines without one are no headers.
-    rare = [w for w in vocabulary if uses.get(w, 0) <= n / 5 and len(w) > 1]
-    pattern = rf"(?i)\b(?:{'|'.join(w.replace('.', '[.]') for w in rare)})\b" if rare else "(?!)"
-    likely = stored(files.where(F.col("text").rlike(pattern)), "licensed")
-    lines = likely.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.col("text").rlike(pattern))
+    # Letters and digits around a word would make it another one.
+    telling = sorted({w for t in ready.values() for w in _telling_words(t, uses, least)})
+    pattern = rf"(?<![a-z])(?:{'|'.join(re.escape(w) + ('' if '.' in w else '(?![a-z0-9])') for w in telling)})"
+    likely = stored(files.where(F.lower("text").rlike(pattern)), "licensed")
+    lines = likely.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.lower("text").rlike(pattern))
     lines = lines.withColumn("row", F.monotonically_increasing_id())
     other = log(n + 1) + 1
     first = Window.partitionBy("path").orderBy(F.desc("score"), "licence")

@@ -135,6 +135,15 @@ def test_licences(spark):
     assert found["c/code"] == ("Apache-2.0", None) and found["c/more"] == (None, None) and found[None] == (None, None)
 
 
+def test_licences_where_most_files_carry_one_notice(spark):
+    notice = "# Licensed under the Apache License, Version 2.0.\n"
+    files = [(f"d/{i}", notice + prose(i)) for i in range(30)] + [("e/1", prose(40)), ("e/2", "Released under the MIT License.\n" + prose(41))]
+    found = {r["path"]: r["own_licence"] for r in licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {**{f"d/{i}": "Apache-2.0" for i in range(30)}, "e/1": None, "e/2": "MIT"}
+    single = licences(spark.createDataFrame(files[:1], "path string, text string")).collect()
+    assert [r["own_licence"] for r in single] == ["Apache-2.0"]
+
+
 def test_vectors_equal_brute_force(spark):
     x = np.random.default_rng(3).normal(size=(400, 32))
     x[7] = x[8]
