@@ -2,14 +2,18 @@
 
 Words are weighed by how many files use them, counted over all files.  Each
 line of a file is a possible header.  A line close enough to a template gives
-its file that licence; a file that as a whole is close to a template is a
-licence file and speaks for its directory.  Files without a header take the
+its file that licence; a file that as a whole is close to a notice or to the
+full text of a licence is a licence file and speaks for its directory.  Files without a header take the
 licence of the nearest directory above them that has one.
 """
 
 from __future__ import annotations
 
+import json
 import re
+from collections import Counter
+from functools import partial
+from importlib import resources
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,14 +39,19 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
 
 
-def _matches(texts: DataFrame, keys: list[str], weights: dict[str, float], other: float, templates: dict[str, dict[str, float]], least: float) -> DataFrame:
+def _word_table(spark: SparkSession, weights: dict[str, float], templates: list[dict[str, float]]) -> DataFrame:
+    """Every template word with its weight and its part in each template."""
+    rows = [{"word": w, "weight": v, "parts": [t.get(w, 0.0) for t in templates]} for w, v in weights.items()]
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), "array<struct<word:string,weight:double,parts:array<double>>>")))
+
+
+def _matches(texts: DataFrame, keys: list[str], words: DataFrame, other: float, names: list[str], least: float) -> DataFrame:
     """Best template of every text (``keys, text``) with at least the given cosine."""
-    known = F.create_map(*(x for w, v in weights.items() for x in (F.lit(w), F.lit(v))))
     counts = texts.select(*keys, F.explode(_words(F.col("text"))).alias("word")).groupBy(*keys, "word").agg(F.count("*").alias("n"))
-    weighed = counts.withColumn("weight", F.col("n") * F.coalesce(known[F.col("word")], F.lit(other)))
-    sums = [F.sum(F.col("weight") * F.coalesce(F.create_map(*(x for w, v in t.items() for x in (F.lit(w), F.lit(v))))[F.col("word")], F.lit(0.0))).alias(name) for name, t in templates.items()]
+    weighed = counts.join(F.broadcast(words), "word", "left").withColumn("weight", F.col("n") * F.coalesce("weight", F.lit(other)))
+    sums = [F.sum(F.col("weight") * F.coalesce(F.col("parts")[i], F.lit(0.0))).alias(f"sum{i}") for i in range(len(names))]
     scored = weighed.groupBy(*keys).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), *sums)
-    best = F.array_max(F.array(*(F.struct((F.col(f"`{name}`") / F.col("norm")).alias("score"), F.lit(name).alias("licence")) for name in templates)))
+    best = F.array_max(F.array(*(F.struct((F.col(f"sum{i}") / F.col("norm")).alias("score"), F.lit(name).alias("licence")) for i, name in enumerate(names))))
     return scored.select(*keys, best.alias("best")).select(*keys, "best.*").where(F.col("score") >= least)
 
 
@@ -61,10 +70,24 @@ def _telling_words(template: dict[str, float], uses: dict[str, int], least: floa
     return telling
 
 
-def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.7, path_col: str = "path", text_col: str = "text") -> DataFrame:
+def _telling_pattern(templates: list[dict[str, float]], uses: dict[str, int], least: float) -> str:
+    """Pattern that finds a telling word in every lower-case text that matches a template."""
+    telling = sorted({w for t in templates for w in _telling_words(t, uses, least)})
+    # Letters and digits around a word would make it another one.
+    return rf"(?<![a-z])(?:{'|'.join(re.escape(w) + ('' if '.' in w else '(?![a-z0-9])') for w in telling)})"
+
+
+def full_texts() -> dict[str, str]:
+    """Full licence texts by SPDX identifier."""
+    return {f.name.removesuffix(".txt"): f.read_text() for f in resources.files("tallylake.llm.licence_texts").iterdir() if f.name.endswith(".txt")}
+
+
+def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: float = 0.7, path_col: str = "path", text_col: str = "text", texts: dict[str, str] | None = None) -> DataFrame:
     """Licence of every file: ``path, own_licence, score, licence, inherited_from``.
 
     ``least`` is the cosine from which a line or file matches a template.
+    Lines are compared with the notices in ``templates``, whole files also with
+    the full ``texts`` (``full_texts()`` if not given).
     ``inherited_from`` is the directory whose licence file decides, null where
     the file has a header of its own or no directory above it has a licence
     (``licence`` is then null).  A directory with several licence files takes
@@ -72,32 +95,33 @@ def licences(files: DataFrame, templates: dict[str, str] = TEMPLATES, least: flo
     path inherits nothing.  Rows that repeat a path share its best header.
     """
     files = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    vocabulary = sorted({w for t in templates.values() for w in _plain_words(t)})
+    every = [*templates.items(), *sorted((full_texts() if texts is None else texts).items())]
+    counted = [Counter(_plain_words(text)) for _, text in every]
+    vocabulary = sorted({w for t in counted for w in t})
     held = F.array_intersect(_words(F.col("text")), F.array(*map(F.lit, vocabulary)))
     n = files.count()
     uses = {r[0]: r[1] for r in files.select(F.explode(held).alias("word")).groupBy("word").count().collect()}  # at most the templates' words
     weights = {w: log((n + 1) / (uses.get(w, 0) + 1)) + 1 for w in vocabulary}
-    ready = {}
-    for name, text in templates.items():
-        own = {w: _plain_words(text).count(w) * weights[w] for w in _plain_words(text)}
+    ready = []
+    for counts in counted:
+        own = {w: k * weights[w] for w, k in counts.items()}
         norm = sum(v * v for v in own.values()) ** 0.5
-        ready[name] = {w: v / norm for w, v in own.items()}
+        ready.append({w: v / norm for w, v in own.items()})
+    names, notices = [name for name, _ in every], ready[: len(templates)]
 
-    # Letters and digits around a word would make it another one.
-    telling = sorted({w for t in ready.values() for w in _telling_words(t, uses, least)})
-    pattern = rf"(?<![a-z])(?:{'|'.join(re.escape(w) + ('' if '.' in w else '(?![a-z0-9])') for w in telling)})"
-    likely = stored(files.where(F.lower("text").rlike(pattern)), "licensed")
-    lines = likely.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.lower("text").rlike(pattern))
+    likely = stored(files.where(F.lower("text").rlike(_telling_pattern(ready, uses, least))), "licensed")
+    lines = likely.select("path", F.posexplode(F.split("text", "\n")).alias("line", "text")).where(F.lower("text").rlike(_telling_pattern(notices, uses, least)))
     lines = lines.withColumn("row", F.monotonically_increasing_id())
     other = log(n + 1) + 1
     first = Window.partitionBy("path").orderBy(F.desc("score"), "licence")
-    headers = _matches(stored(lines, "lines"), ["path", "row"], weights, other, ready, least)
-    headers = headers.withColumn("place", F.row_number().over(first)).where("place = 1").select("path", F.col("licence").alias("own_licence"), "score")
+    table = partial(_word_table, files.sparkSession, weights)
+    headers = _matches(stored(lines, "lines"), ["path", "row"], table(notices), other, names[: len(notices)], least)
+    whole = stored(_matches(likely.withColumn("row", F.monotonically_increasing_id()), ["path", "row"], table(ready), other, names, least), "whole")
+    headers = headers.unionByName(whole).withColumn("place", F.row_number().over(first)).where("place = 1").select("path", F.col("licence").alias("own_licence"), "score")
     headers = stored(headers, "headers")
 
-    whole = _matches(likely.where("path is not null").withColumn("row", F.monotonically_increasing_id()), ["path", "row"], weights, other, ready, least)
     folder = F.regexp_extract("path", "^(.*)/[^/]*$", 1)
-    of_folder = whole.withColumn("folder", folder).groupBy("folder").agg(F.min(F.struct(-F.col("score"), F.col("licence").alias("licence"))).alias("best")).select("folder", F.col("best.licence").alias("given"))
+    of_folder = whole.where("path is not null").withColumn("folder", folder).groupBy("folder").agg(F.min(F.struct(-F.col("score"), F.col("licence").alias("licence"))).alias("best")).select("folder", F.col("best.licence").alias("given"))
     # Folders, not files, look upwards; each has as many rows as it is deep.
     folders = files.where("path is not null").select(folder.alias("below")).distinct()
     parts = F.split("below", "/")

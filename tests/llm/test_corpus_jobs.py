@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallylake.llm.components import connected_components
-from tallylake.llm.licences import licences
+from tallylake.llm.licences import full_texts, licences
 from tallylake.llm.mixing import copies_taken, mix_sources, mixing_plan, sized_documents
 from tallylake.llm.near_duplicates import near_duplicates
 from tallylake.llm.personal_data import candidate_judge, redacted, with_personal_data
@@ -144,6 +144,13 @@ def test_licences_where_most_files_carry_one_notice(spark):
     assert [r["own_licence"] for r in single] == ["Apache-2.0"]
 
 
+def test_full_licence_files_speak_for_their_folders(spark):
+    files = [row for name, text in full_texts().items() for row in ((f"{name}/LICENSE", f"Copyright (c) 2020 Some Holder\n\n{text}"), (f"{name}/src/code", prose(7)))]
+    found = {r["path"]: (r["licence"], r["inherited_from"]) for r in licences(spark.createDataFrame([*files, ("other/code", prose(8))], "path string, text string")).collect()}
+    assert len(full_texts()) == 6 and found.pop("other/code") == (None, None)
+    assert found == {p: (p.split("/")[0], None if p.endswith("LICENSE") else p.split("/")[0]) for p, _ in files}
+
+
 def test_vectors_equal_brute_force(spark):
     x = np.random.default_rng(3).normal(size=(400, 32))
     x[7] = x[8]
