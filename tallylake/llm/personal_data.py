@@ -5,7 +5,9 @@ spans.  They lose data that stands beside other digits or is written with
 "(at)" and "dot", so looser generators propose further, overlapping spans.
 Boosted trees judge these by their format and surroundings.  They learn from
 the corpus itself: a candidate that equals a base span is an example; one that
-only overlaps a base span, or is cut out of a longer word, is a counterexample.  All of it is column
+only overlaps a base span, or is cut out of a longer word, is a counterexample.
+Phone numbers serve once more without their country code, as the strict pattern
+finds no national ones.  All of it is column
 expressions over whole texts, in one pass without a shuffle.
 """
 
@@ -35,6 +37,8 @@ LOOSE = [
     ("phone", r"(?<![0-9.])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])"),
     ("phone", r"\+?[0-9][0-9\x20().-]{6,16}[0-9](?![0-9])"),
 ]
+#: A country code that stands apart from the rest of the number.
+COUNTRY = r"^\+[0-9]{1,3}(?:[\x20.-]+|(?=\())"
 FEATURES = ["kind", "length", "digits", "marks", "plus", "brackets", "groups", "before", "after", "luhn"]
 
 
@@ -105,6 +109,19 @@ def _equal(a: Column, b: Column) -> Column:
     return (a["kind"] == b["kind"]) & (a["start"] == b["start"]) & (a["end"] == b["end"])
 
 
+def _national(texts: DataFrame) -> DataFrame:
+    """Every base phone number without its country code, between its neighbours, as a text with one base span."""
+    phone = F.explode(F.filter("base", lambda b: b["kind"] == KINDS.index("phone"))).alias("b")
+    start, end = F.col("b.start"), F.col("b.end")
+    before = F.when(start > 0, F.substr("text", start, F.lit(1))).otherwise("")
+    number = F.substr("text", start + 1, end - start)
+    cut = texts.select("_id", "text", phone).select("_id", before.alias("before"), number.alias("number"), F.substr("text", end + 1, F.lit(1)).alias("after"))
+    cut = cut.where(F.col("number").rlike(COUNTRY)).withColumn("number", F.regexp_replace("number", COUNTRY, ""))
+    at = F.length("before")
+    base = F.array(F.struct(F.lit(KINDS.index("phone")).alias("kind"), at.alias("start"), (at + F.length("number")).alias("end")))
+    return cut.select("_id", F.concat("before", "number", "after").alias("text"), base.alias("base"))
+
+
 def candidate_judge(documents: DataFrame, max_documents: int = 20_000, precision: float = 0.99, id_col: str = "doc_id", text_col: str = "text") -> tuple[BoostedTrees, float]:
     """Trees, and the margin from which a candidate counts, learned from the corpus.
 
@@ -114,7 +131,8 @@ def candidate_judge(documents: DataFrame, max_documents: int = 20_000, precision
     """
     ids = documents.select(F.col(id_col).alias("_id")).where("_id is not null").distinct().orderBy(F.xxhash64("_id"), "_id").limit(max_documents)
     text = documents.join(F.broadcast(ids), documents[id_col] == ids["_id"]).select("_id", F.col(text_col).alias("text"))
-    rows = text.select("_id", base_spans(F.col("text")).alias("base"), candidates(F.col("text")).alias("more")).where("size(more) > 0")
+    text = text.withColumn("base", base_spans(F.col("text")))
+    rows = text.unionByName(_national(text)).select("_id", "base", candidates(F.col("text")).alias("more")).where("size(more) > 0")
     glued = F.greatest(F.col("c.x")[FEATURES.index("before")], F.col("c.x")[FEATURES.index("after")]) >= 2
     rows = rows.select("_id", "base", F.explode("more").alias("c")).where(glued | F.exists("base", lambda b: _overlap(b, F.col("c"))))
     rows = rows.select("_id", "c", F.exists("base", lambda b: _equal(b, F.col("c"))).cast("int").alias("y")).orderBy(F.xxhash64("_id", "c.start", "c.kind"), "_id", "c.start", "c.end", "c.kind").limit(max_documents)

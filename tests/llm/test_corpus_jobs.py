@@ -105,6 +105,16 @@ def test_personal_data(spark, odd):
     assert with_personal_data(odd).count() == 11
 
 
+def test_national_phone_numbers(spark):
+    # Made-up addresses and numbers.
+    rng = random.Random(4)
+    seen = [f"call +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} or {rng.randrange(11, 250)}.0.{rng.randrange(250)}.17, 4111 1111 1111 1111 now" for _ in range(300)]
+    text = "ask (555) 010-7788 or 10.20.30.300 today"
+    docs = spark.createDataFrame([*enumerate(seen), (900, text)], "doc_id bigint, text string")
+    row = with_personal_data(docs, judge=candidate_judge(docs)).where("doc_id = 900").select("*", redacted(F.col("text"), F.col("spans")).alias("t")).first()
+    assert row["base_spans"] == [] and row["t"] == "ask <phone> or 10.20.30.300 today"
+
+
 def test_mixing(spark, odd):
     rows = [(i, "w " * (1 + i % 7), "en", "abc"[i % 3], 0) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCUMENTS)
