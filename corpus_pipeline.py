@@ -55,10 +55,11 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the piece ids of every text, with a tenth of the merges skipped."""
+    """Add the piece ids of every text, with a tenth of the merges skipped, differently in each copy of a document."""
     bound_batches(spark)
     encode, _ = piece_coders(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return docs.withColumn("ids", encode("text"))
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.withColumn("ids", encode("text", "_row")).drop("_row")
 
 
 STAGES = [

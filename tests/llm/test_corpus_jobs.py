@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallylake.llm.components import connected_components
+from tallylake.llm.hashing import mix
 from tallylake.llm.licences import full_texts, licences
 from tallylake.llm.mixing import copies_taken, mix_sources, mixing_plan, sized_documents
 from tallylake.llm.near_duplicates import near_duplicates
 from tallylake.llm.personal_data import candidate_judge, redacted, with_personal_data
-from tallylake.llm.pieces import piece_coders
+from tallylake.llm.pieces import PieceModel, piece_coders
 from tallylake.llm.quality import quality_rule
 from tallylake.llm.repeats import maximal_repeats, without_repeats
 from tallylake.llm.toxicity import toxicity_score
@@ -185,6 +186,20 @@ def test_pieces_round_trip(spark, odd):
         assert all(same) if not skip else not all(same)
 
 
+def test_every_occurrence_draws_its_own_merges(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, word = PieceModel(path), " international"
+    symbols = model.symbols(np.array([list(map(ord, word))]))
+    keys = mix(np.arange(3000, dtype=np.uint64))
+    parts, number = model.merge_words(symbols, np.zeros(3000, np.int64), keys, 0.1)
+    merged = {int(r): s[s >= 0].tolist() for rows, found in parts for r, s in zip(rows, found, strict=True)}
+    assert all(merged[n] == model.merge_long(symbols[0], k, 0.1).tolist() for n, k in zip(number.tolist(), keys, strict=True))
+    assert len({tuple(merged[n]) for n in number.tolist()}) > 8
+    encode, decode = piece_coders(path)
+    rows = spark.range(40).select(F.lit("some international words").alias("t"), "id").select("t", encode("t", "id").alias("ids")).withColumn("back", decode("ids")).collect()
+    assert len({tuple(r["ids"]) for r in rows}) > 8 and all(r["back"] == r["t"] for r in rows)
+
+
 def test_pipeline_keeps_columns(spark, odd, tmp_path):
     odd.select(DOCUMENTS.replace(" bigint", "").replace(" string", "").split(", ")).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
