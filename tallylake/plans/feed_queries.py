@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.compare import multiset_differences
-from tallylake.plans import curated, dimensions, quality, reports, transactions
+from tallylake.plans import corrections, curated, dimensions, history, quality, reports, snapshots, transactions
 from tallylake.plans import catalog_tables, loads
 from tallylake.plans.lake_build import build_lake
 from tallylake.plans.layers import FeedLayers
@@ -178,6 +178,33 @@ def replay_transaction_batches(spark, folder):
     return again.batches.drop("ok")
 
 
+def apply_transaction_corrections(spark, folder):
+    """Apply every batch's corrections from an empty lake on; returns one row per transaction."""
+    L = _layers(spark, folder)
+    lake = new_lake(spark, "corrections")
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    corrections.apply_corrections(spark, lake, L.txn_feed)
+    return read_table(spark, lake, corrections.TABLE).select(*transactions.STORED_COLUMNS, "first_ingest_date")
+
+
+def retry_orphan_transactions(spark, folder, late: str = "2026-07-31"):
+    """Load all batches before the account snapshot of ``late`` has come, then retry once it has."""
+    L = _layers(spark, folder)
+    lake = new_lake(spark, "retry")
+    early = [feed.where(F.col("ingest_date") < late) for feed in (L.customer_feed, L.account_feed, L.trade_feed)]
+    loads.refresh_dimensions(spark, lake, *early)
+    loads.load_transaction_batches(spark, lake, L.txn_feed)
+    loads.refresh_dimensions(spark, lake, L.customer_feed, L.account_feed, L.trade_feed)
+    return corrections.retry_orphans(spark, lake).select(*transactions.STORED_COLUMNS)
+
+
+def customer_history(spark, folder):
+    """Merge every customer snapshot into a new history; returns all versions."""
+    lake = new_lake(spark, "history")
+    history.update_customer_history(spark, lake, read_feed(spark, folder, "customer_feed"))
+    return history.customer_history(spark, lake)
+
+
 def refresh_dimensions_job(spark, folder):
     L = _layers(spark, folder)
     lake = new_lake(spark, "dims")
@@ -270,7 +297,7 @@ def batch_ledger(spark, folder):
     loads.build_curated_layer(spark, lake)
     rows = ledger_table.ledger(spark, lake).where(F.col("stage").isin("transactions", "curated"))
     return spark.createDataFrame(
-        [tuple(r) for r in rows.select("stage", "ingest_date", "rows_read", "new_rows").collect()],
+        [(r["stage"], r["ingest_date"], r["rows_read"], r["new_rows"] if r["stage"] == "transactions" else None) for r in rows.collect()],
         "stage string, ingest_date string, rows_read bigint, new_rows bigint",
     )
 
@@ -463,6 +490,16 @@ def customer_snapshot_changes(spark, folder):
     return dimensions.customer_snapshot_changes(_layers(spark, folder).customer_feed)
 
 
+def balance_reconciliation(spark, folder):
+    L = _layers(spark, folder)
+    lake, _ = shared_lake(spark, folder)
+    return snapshots.balance_reconciliation(read_table(spark, lake, "transactions"), L.account_feed, read_table(spark, lake, "customers"))
+
+
+def segment_migration_spend(spark, folder):
+    return snapshots.segment_migration_spend(_fact(spark, folder), read_feed(spark, folder, "customer_feed"))
+
+
 def merchant_concentration(spark, folder):
     return reports.merchant_concentration(_fact(spark, folder))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.partitioning import spread_if_narrow
 from tallylake.plans import curated, dimensions, transactions
-from tallylake.sources.feeds import read_feed
+from tallylake.sources.feeds import read_extracts, read_feed
 
 
 class FeedLayers:
@@ -40,6 +40,12 @@ class FeedLayers:
         feeds = [read_feed(spark, root, f) for f in ("txn_feed", "account_feed", "customer_feed", "trade_feed")]
         return cls(*feeds, **join_opts)
 
+    @classmethod
+    def from_extracts(cls, spark: SparkSession, root: str, **join_opts) -> "FeedLayers":
+        """Layers over raw text extracts ``<root>/<dataset>/ingest_date=YYYY-MM-DD/*``."""
+        feeds = [read_extracts(spark, root, f) for f in ("txn_feed", "account_feed", "customer_feed", "trade_feed")]
+        return cls(*feeds, **join_opts)
+
     @cached_property
     def _txn_rows(self) -> DataFrame:
         return spread_if_narrow(self.txn_feed)
@@ -97,7 +103,7 @@ class FeedLayers:
 
     @cached_property
     def account_summary(self) -> DataFrame:
-        return curated.account_summary(self.fact)
+        return curated.account_summary(curated.account_totals_monthly(self.fact))
 
     @cached_property
     def enriched_investments(self) -> DataFrame:

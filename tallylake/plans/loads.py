@@ -21,10 +21,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.partitioning import spread_if_narrow
 from tallylake.plans import curated, dimensions, transactions
-from tallylake.plans.validation import reconcile
-from tallylake.session import ensure_checkpoint_dir
+from tallylake.plans.validation import outcome_counts, reconcile
 from tallylake.sources import ledger as ledger_table
 from tallylake.sources.feeds import batch_dates, latest_snapshot_date, snapshot_content
 from tallylake.sources.lake import (
@@ -40,6 +38,7 @@ from tallylake.sources.lake import (
     table_exists,
     table_path,
 )
+from tallylake.sources.swap import finish_swaps, replace_partitions
 
 DIMENSION_FEEDS = ("customers", "accounts", "investments")
 
@@ -47,7 +46,6 @@ RECONCILIATION_SCHEMA = (
     "ingest_date string, rows_read bigint, duplicates bigint, rejected bigint, valid bigint, "
     "new_rows bigint, already_present bigint, ok boolean"
 )
-MONTH_IMPACT_SCHEMA = "ingest_date string, year int, month int, valid_rows bigint, new_rows bigint, already_present bigint"
 DIMENSION_REPORT_SCHEMA = (
     "table_name string, snapshot_date string, rows_read bigint, duplicates bigint, valid bigint, rejected bigint, ok boolean"
 )
@@ -142,10 +140,10 @@ def _write_dimension(spark: SparkSession, lake: str, table: str, chk: dimensions
 
 @dataclass
 class LoadReport:
-    """Per batch reconciliation and per batch and month impact of one load run."""
+    """Reconciliation of each batch that one run of the load processed."""
 
     batches: DataFrame
-    months: DataFrame
+    run: int
 
 
 def pending_dates(all_dates: list[str], processed: set[str], until: str | None = None) -> list[str]:
@@ -160,131 +158,111 @@ def load_transaction_batches(
     until: str | None = None,
     replay: bool = False,
     after_step: Callable[[str, str], None] | None = None,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
     **join_opts,
 ) -> LoadReport:
     """Load every pending transaction batch into the month-partitioned transformed table.
 
     Batches are validated against the clean accounts, their quarantine is
     replaced, and clean rows are merged insert-only: a row is stored unless
-    its ``(txn_id, year, month)`` is already stored, and among pending batches
-    the oldest one that sent a key stores it, exactly as loading them one by
-    one oldest first.  Only the months the batches touch are read and
-    appended to.  Ledger records are written after the data.
+    its ``(txn_id, year, month)`` is already stored.  Only the months a batch
+    touches are read and appended to.
 
     Each batch is loaded and recorded before the next one starts, so a stop
     loses at most one batch's work and never more than one batch is held.  A
-    batch whose counts don't reconcile stays pending.  ``replay``
-    processes recorded batches again and stores nothing new.
+    batch whose counts don't reconcile stays pending, with its attempt on
+    record.  ``replay`` processes recorded batches again and stores nothing new.
     ``after_step(ingest_date, step)`` is called after ``quarantine_written``,
     ``data_written`` and ``ledger_written``, for progress reporting or to stop
-    a run deliberately.
+    a run deliberately.  ``screen`` is a further step on the checked rows, such as
+    a site's own filter; rows that it loses leave their batch pending.
     """
     accounts = clean_account_keys(spark, lake)
+    finish_swaps(spark, lake)
     done = ledger_table.recorded(spark, lake, "transactions")
-    todo = pending_dates(batch_dates(txn_feed), set() if replay else set(done), until)
-    batch_rows, month_rows = [], []
-    for d in todo:
-        b, m = load_batches(spark, lake, txn_feed.where(F.col("ingest_date") == F.lit(d)), [d], accounts, after_step, **join_opts)
-        batch_rows.extend(b)
-        month_rows.extend(m)
-    return LoadReport(
-        spark.createDataFrame(batch_rows, RECONCILIATION_SCHEMA),
-        spark.createDataFrame(month_rows, MONTH_IMPACT_SCHEMA),
-    )
+    run = ledger_table.next_run(spark, lake)
+    rows = []
+    for d in pending_dates(batch_dates(txn_feed), set() if replay else set(done), until):
+        batch = txn_feed.where(F.col("ingest_date") == F.lit(d))
+        rows.append(load_batch(spark, lake, batch, d, accounts, run, done, after_step, screen, **join_opts))
+    return LoadReport(spark.createDataFrame(rows, RECONCILIATION_SCHEMA), run)
 
 
-def load_batches(
+def load_batch(
     spark: SparkSession,
     lake: str,
     raw: DataFrame,
-    dates: list[str],
+    ingest_date: str,
     accounts: DataFrame,
+    run: int,
+    done: dict[str, dict],
     after_step: Callable[[str, str], None] | None = None,
+    screen: Callable[[DataFrame], DataFrame] | None = None,
     **join_opts,
-) -> tuple[list[tuple], list[tuple]]:
-    """Load the rows of several batches in one pass; returns reconciliation and month impact rows."""
-    target = table_path(lake, "transactions")
+) -> tuple:
+    """Load all rows of one batch and record the attempt; returns its reconciliation row."""
     chk = transactions.check_transactions(raw, accounts, **join_opts)
-    checked = chk.checked.persist(StorageLevel.MEMORY_AND_DISK)
+    checked = (screen(chk.checked) if screen else chk.checked).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = {r["ingest_date"]: r.asDict() for r in reconcile(raw, checked, ["ingest_date"]).collect()}
-        quarantine = table_path(lake, "rejected_transactions")
-        write_quarantine(chk.rejected, quarantine)
-        for d in dates:
-            if not stats.get(d, {}).get("rejected"):
-                # Dynamic overwrite cannot empty a partition: replace it explicitly.
-                replace_table(chk.rejected.drop("ingest_date").limit(0), f"{quarantine}/ingest_date={d}")
-        for d in dates:
-            _notify(after_step, d, "quarantine_written")
         clean = transactions.clean_transactions(checked)
-        valid_by = _counts(clean, ["ingest_date", "year", "month"])
-        months = sorted({(y, m) for _, y, m in valid_by})
-        stored_keys = read_months(spark, lake, "transactions", months).select("txn_id", "year", "month")
-        # Within one batch a txn_id has one clean row; across batches the oldest wins.
-        candidates = clean if len(dates) == 1 else transactions.stored_rows_of(clean)
-        new = transactions.new_rows(candidates, stored_keys)
-        new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = read_table(spark, lake, "transactions")
+        of_batch = F.col("ingest_date") == F.lit(ingest_date)
+        # Independent of one another; the first one to reach a partition checks it for all.
+        read, outcome, valid_months, before, _ = run_together(
+            raw.count,
+            lambda: outcome_counts(checked),
+            lambda: month_list(clean),
+            lambda: stored.where(of_batch).count(),
+            lambda: write_quarantine(spark, lake, transactions.rejected_transactions(checked), ingest_date),
+        )
+        _notify(after_step, ingest_date, "quarantine_written")
+        touched = read_months(spark, lake, "transactions", valid_months)
+        new = transactions.new_rows(clean, touched.select("txn_id", "year", "month")).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            new_by = _counts(new, ["ingest_date", "year", "month"])
-            if new_by:
-                append_months(new, target)
+            # An append without rows would still leave a file.
+            if not new.isEmpty():
+                append_months(new, table_path(lake, "transactions"))
         finally:
             new.unpersist()
-        for d in dates:
-            _notify(after_step, d, "data_written")
-        stored_by = _counts(
-            read_months(spark, lake, "transactions", months).where(F.col("ingest_date").isin(dates)),
-            ["ingest_date", "year", "month"],
-        )
+        _notify(after_step, ingest_date, "data_written")
     finally:
         checked.unpersist()
-    entries = []
-    for d in dates:
-        s = stats.get(d, {"rows_read": 0})
-        stored_months = sorted((y, m) for dd, y, m in stored_by if dd == d)
-        if s["rows_read"] != s.get("valid", 0) + s.get("rejected", 0) + s.get("duplicates", 0):
-            continue
-        entries.append((d, s["rows_read"], sum(n for (dd, _, _), n in stored_by.items() if dd == d), stored_months))
-    ledger_table.record(spark, lake, "transactions", entries)
-    for d, *_ in entries:
-        _notify(after_step, d, "ledger_written")
-    batch_rows, month_rows = [], []
-    for d in dates:
-        s = stats.get(d, {"rows_read": 0, "duplicates": 0, "rejected": 0, "valid": 0})
-        n_new = sum(n for (dd, _, _), n in new_by.items() if dd == d)
-        ok = s["rows_read"] == s["valid"] + s["rejected"] + s["duplicates"]
-        batch_rows.append((d, s["rows_read"], s["duplicates"], s["rejected"], s["valid"], n_new, s["valid"] - n_new, ok))
-        for (dd, y, m), v in sorted(valid_by.items()):
-            if dd == d:
-                nn = new_by.get((dd, y, m), 0)
-                month_rows.append((d, y, m, v, nn, v - nn))
-    return batch_rows, month_rows
-
-
-def _counts(df: DataFrame, keys: list[str]) -> dict[tuple, int]:
-    """Row counts per key combination (a small result: one row per batch and month)."""
-    return {tuple(r[k] for k in keys): r["count"] for r in df.groupBy(*keys).count().collect()}
-
-
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Replace the quarantine partitions of the batches present in ``rejected``."""
-    (rejected.hint("rebalance", "ingest_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ingest_date").parquet(path))
+    by_month = count_by_month(read_months(spark, lake, "transactions", valid_months).where(of_batch))
+    added = sum(by_month.values()) - before
+    ok = read == outcome["valid"] + outcome["rejected"] + outcome["duplicates"]
+    entry = {"ingest_date": ingest_date, "rows_read": read, **outcome, "new_rows": sum(by_month.values()), "added": added, "ok": ok, "months": sorted(by_month)}
+    ledger_table.record(spark, lake, "transactions", run, [entry], done)
+    if ok:
+        _notify(after_step, ingest_date, "ledger_written")
+    return (ingest_date, read, outcome["duplicates"], outcome["rejected"], outcome["valid"], added, outcome["valid"] - added, ok)
+
+
+def reconciliation(spark: SparkSession, lake: str, attempts: bool = False) -> DataFrame:
+    """Reconciliation of every batch, from the ledger; with ``attempts``, of every recorded attempt.
+
+    For a batch, ``new_rows`` counts what it has stored over all its attempts;
+    for an attempt, what that one added.
+    """
+    rows = ledger_table.attempts(spark, lake) if attempts else ledger_table.ledger(spark, lake, "transactions")
+    new = F.col("added" if attempts else "new_rows")
+    counts = ["rows_read", "duplicates", "rejected", "valid"]
+    return rows.select(*(["run"] if attempts else []), "ingest_date", *counts, new.alias("new_rows"), (F.col("valid") - new).alias("already_present"), "ok")
+
+
+def write_quarantine(spark: SparkSession, lake: str, rejected: DataFrame, ingest_date: str) -> None:
+    """Replace one batch's quarantine, also by nothing."""
+    replace_table(rejected.drop("ingest_date").hint("rebalance"), f"{table_path(lake, 'rejected_transactions')}/ingest_date={ingest_date}")
 
 
 def compact_months(spark: SparkSession, lake: str, table: str, months: list[tuple[int, int]]) -> None:
     """Rewrite the given month partitions of a month-partitioned table into right-sized files.
 
     Weekly loads append a few files to every month their late rows touch;
-    compaction folds them together without changing any row.  The rows are
-    checkpointed to the shared checkpoint folder first, because the same
-    month folders are read and replaced.  Run it between loads, not during.
+    compaction folds them together without changing any row, and a stop in
+    between loses none.  Run it between loads, not during.
     """
-    if not months:
-        return
-    ensure_checkpoint_dir(spark)
-    rows = read_months(spark, lake, table, months).checkpoint(eager=True)
-    overwrite_months(rows, table_path(lake, table))
+    finish_swaps(spark, lake)
+    replace_partitions(spark, lake, table, read_months(spark, lake, table, months), ["year", "month"], months)
 
 
 def clean_account_keys(spark: SparkSession, lake: str) -> DataFrame:
@@ -309,48 +287,68 @@ def build_curated_layer(
     full_refresh: bool = False,
     **join_opts,
 ) -> DataFrame:
-    """Rebuild the fact table and monthly marts for months touched by unbuilt batches.
-
-    A batch is pending when the transactions ledger holds it with stored rows
-    and the curated ledger does not (up to an inclusive ``until``).  Every
-    month holding stored rows of a pending batch is rebuilt from all stored
-    rows of that month.  The enrichment is checked per month before anything
-    is written.  The account mart is then rebuilt whole, and so is the
-    portfolio mart, which also follows new trades and customers without a new
-    batch.  ``full_refresh`` rebuilds every table completely; with ``until`` it
-    still covers later batches that were built before.  Returns the rows per
-    curated table and month after the run.
+    """Rebuild the fact table and marts for months touched by unbuilt batches.
+
+    A batch is pending when it has stored rows that the curated layer was not
+    built from yet, also if more of its files were loaded after its first build
+    (up to an inclusive ``until``).  Every month holding stored rows of a pending
+    batch is rebuilt from all stored rows of that month.  The portfolio mart also
+    follows new trades and customers without a new batch.  ``full_refresh``
+    rebuilds every table completely; with ``until`` it still covers later
+    batches that were built before.  Returns the rows per curated table and
+    month after the run.
     """
     if not table_exists(spark, lake, "customers"):
         raise StageOrderError("dimensions must be refreshed before the curated layer is built")
-    loaded = ledger_table.recorded(spark, lake, "transactions")
+    finish_swaps(spark, lake)
+    loaded = {d: e for d, e in ledger_table.recorded(spark, lake, "transactions").items() if e["months"]}
     built = ledger_table.recorded(spark, lake, "curated")
-    candidates = {d: e for d, e in loaded.items() if e["months"]}
+    current = {d for d, e in built.items() if d in loaded and e["new_rows"] == loaded[d]["new_rows"]}
     if full_refresh:
-        pending = sorted(d for d in candidates if until is None or d <= until or d in built)
+        pending = sorted(d for d in loaded if until is None or d <= until or d in built)
     else:
-        pending = pending_dates(list(candidates), set(built), until)
-    months = sorted({m for d in pending for m in candidates[d]["months"]})
+        pending = pending_dates(list(loaded), current, until)
+    rebuild_months(spark, lake, sorted({m for d in pending for m in loaded[d]["months"]}), full_refresh, **join_opts)
+    if pending:
+        entries = [{"ingest_date": d, "new_rows": loaded[d]["new_rows"], "months": loaded[d]["months"]} for d in pending]
+        ledger_table.record(spark, lake, "curated", ledger_table.next_run(spark, lake), entries, built)
+    return curated_counts(spark, lake)
+
+
+def rebuild_months(spark: SparkSession, lake: str, months: list[tuple[int, int]], only: bool = False, **join_opts) -> None:
+    """Rebuild the given months of the fact table and everything that derives from them.
+
+    The enrichment is checked per month before anything is written.  The
+    account mart adds up monthly totals, so no other month of the fact table is
+    read.  ``only`` removes all other months.
+    """
     customers = read_table(spark, lake, "customers")
     marts = []
     if months:
         accounts = read_table(spark, lake, "accounts")
         txn = read_months(spark, lake, "transactions", months)
         fact = curated.build_fact(txn, accounts, customers, **join_opts).persist(StorageLevel.MEMORY_AND_DISK)
+        write = replace_months_fully if only else overwrite_months
         try:
             _check_join(txn, fact)
-            write = replace_months_fully if full_refresh else overwrite_months
             # Named before the write, so that copies of the table notice even a run that stops here.
             ledger_table.set_built_from(spark, lake, "fact_transactions", uuid.uuid4().hex)
             write(fact, table_path(lake, "fact_transactions"))
         finally:
             fact.unpersist()
         fact_months = read_months(spark, lake, "fact_transactions", months)
-        all_fact = read_table(spark, lake, "fact_transactions")
+
+        def account_mart() -> None:
+            # Lakes built before these totals were kept get them for all months at once.
+            rows = fact_months if table_exists(spark, lake, "account_totals_monthly") else read_table(spark, lake, "fact_transactions")
+            write(curated.account_totals_monthly(rows), table_path(lake, "account_totals_monthly"))
+            totals = read_table(spark, lake, "account_totals_monthly")
+            replace_table(curated.account_summary(totals), table_path(lake, "account_summary"))
+
         marts += [
             lambda: write(curated.monthly_spend_by_customer(fact_months), table_path(lake, "monthly_spend_by_customer")),
             lambda: write(curated.category_summary_monthly(fact_months), table_path(lake, "category_summary_monthly")),
-            lambda: replace_table(curated.account_summary(all_fact), table_path(lake, "account_summary")),
+            account_mart,
         ]
     owners_and_trades = " | ".join(
         r["content"] or "" for r in read_table(spark, lake, "dimension_ledger").where("table_name != 'accounts'").orderBy("table_name").collect()
@@ -362,9 +360,22 @@ def build_curated_layer(
         # The marts read only the fact table just written or the dimensions, so their jobs run side by side.
         run_together(*marts)
         ledger_table.set_built_from(spark, lake, "portfolio_summary", owners_and_trades)
-    if months:
-        ledger_table.record(spark, lake, "curated", [(d, None, None, candidates[d]["months"]) for d in pending])
-    return curated_counts(spark, lake)
+
+
+def refresh_after_snapshot(spark: SparkSession, lake: str, **join_opts) -> DataFrame:
+    """Bring changed customer and account attributes into the months built before.
+
+    The fact table's attributes are compared with the dimensions as they are
+    now; every month with a difference is rebuilt, with all marts.  No batch
+    needs to be pending, and the ledger stays as it is.  Returns, per month of
+    the fact table, ``fact_rows`` and ``changed_rows``, those that had other
+    attributes before.
+    """
+    finish_swaps(spark, lake)
+    fact = read_table(spark, lake, "fact_transactions")
+    report = curated.changed_attributes(fact, read_table(spark, lake, "accounts"), read_table(spark, lake, "customers"), **join_opts).collect()
+    rebuild_months(spark, lake, sorted((r["year"], r["month"]) for r in report if r["changed_rows"]), **join_opts)
+    return spark.createDataFrame(report, "year int, month int, fact_rows bigint, changed_rows bigint")
 
 
 def replace_months_fully(df: DataFrame, path: str) -> None:

@@ -246,8 +246,10 @@ def month_filter(months: list[tuple[int, int]]) -> Column:
 def _in_period(fact: DataFrame, start: str, end: str, by_partition: bool) -> DataFrame:
     debits = fact.where(F.col("txn_type") == "DEBIT")
     if by_partition:
-        # Opens only the period's months; the dates below cut its first and last one.
         debits = debits.where(month_filter(period_months(start, end)))
+        if start.endswith("-01") and end.endswith("-01"):
+            # Whole months: the partitions say it all, and no date is read.
+            return debits
     return debits.where((F.col("txn_date") >= F.lit(start).cast("date")) & (F.col("txn_date") < F.lit(end).cast("date")))
 
 

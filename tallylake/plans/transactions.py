@@ -52,9 +52,12 @@ def check_transactions(txn_rows: DataFrame, accounts: DataFrame, **join_opts) ->
         ]
 
     checked = survivors_with_reasons(txn_rows, TXN_KEY, SURVIVOR_ORDER, "null_txn_id", rules)
-    clean = clean_transactions(checked)
-    rejected = checked.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
-    return Checked(txn_rows, checked, clean, rejected)
+    return Checked(txn_rows, checked, clean_transactions(checked), rejected_transactions(checked))
+
+
+def rejected_transactions(checked: DataFrame) -> DataFrame:
+    """Rows with a reason, with their original text and source file."""
+    return checked.where(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
 
 
 def clean_transactions(checked: DataFrame) -> DataFrame:

@@ -54,3 +54,13 @@ def reconcile(rows_read: DataFrame, checked: DataFrame, group: list[str]) -> Dat
         *group,
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows_read", "duplicates", "rejected", "valid")],
     )
+
+
+def outcome_counts(checked: DataFrame) -> dict[str, int]:
+    """The counts of ``reconcile`` that don't need the raw rows, for one batch."""
+    row = checked.agg(
+        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("duplicates"),
+        F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
+        F.count_if(F.col("reject_reason").isNull()).alias("valid"),
+    ).first()
+    return row.asDict()

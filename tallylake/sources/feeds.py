@@ -11,7 +11,9 @@ JSON Lines files laid out as ``<root>/ingest_date=YYYY-MM-DD/*``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -44,40 +46,31 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     return spark.read.schema(feed_schema(feed)).parquet(f"{root}/{feed}.parquet")
 
 
-def read_csv_extracts(spark: SparkSession, path: str, columns: list[str], ingest_date: str | None = None) -> DataFrame:
-    """Read headed CSV extracts under ``ingest_date=`` folders as all-string rows.
+# Text that no extract holds; the parser marks missing fields with it, so that they differ from empty ones.
+_MISSING = "\x00"
 
-    Columns bind by position to ``columns``; ``enforceSchema=false`` makes a
-    reordered or renamed header fail loudly instead of shifting values.
-    ``ingest_date`` stays a string and ``source_file`` records the file path.
-    Extracts kept in one flat folder instead get the given ``ingest_date``.
-    """
-    if ingest_date is not None:
-        flat = read_csv_extracts_flat(spark, path, columns)
-        return flat.select(*columns, F.lit(ingest_date).alias("ingest_date"), "source_file")
-    schema = string_schema(columns + ["ingest_date"])
-    return (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
 
+def read_csv_extracts(
+    spark: SparkSession, path: str, columns: list[str], ingest_date: str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read headed CSV extracts under ``ingest_date=`` folders as all-string rows.
 
-def read_csv_extracts_flat(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return (
-        spark.read.schema(string_schema(columns))
-        .option("header", "true")
-        .option("enforceSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
+    Every value keeps its exact text.  A field without anything between its
+    commas is null, a quoted empty one is empty text; quotes inside a quoted value
+    are doubled.  ``enforceSchema=false`` makes a reordered or renamed header fail
+    loudly instead of shifting values.  ``ingest_date`` stays a string and
+    ``source_file`` records the file path.  Extracts kept in one flat folder
+    instead get the given ``ingest_date``.  ``multi_line`` allows line breaks
+    inside quoted values, at the price of reading each file in one task.
+    """
+    reader = (
+        spark.read.option("header", "true").option("enforceSchema", "false").option("encoding", "UTF-8")
+        .option("quote", '"').option("escape", '"').option("nullValue", _MISSING).option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+        .option("multiLine", multi_line)
     )
+    rows = _dated(reader, columns, ingest_date, lambda r: r.csv(path))
+    return rows.withColumn("source_file", F.col("_metadata.file_path")).select(*columns, "ingest_date", "source_file")
 
 
 def read_jsonl_extracts(spark: SparkSession, path: str, columns: list[str], ingest_date: str | None = None) -> DataFrame:
@@ -87,11 +80,28 @@ def read_jsonl_extracts(spark: SparkSession, path: str, columns: list[str], inge
     validation then quarantines.  Extracts kept in one flat folder instead get
     the given ``ingest_date``.
     """
-    if ingest_date is not None:
-        flat = spark.read.schema(string_schema(columns)).option("mode", "PERMISSIVE").json(path)
-        return flat.withColumn("ingest_date", F.lit(ingest_date))
-    schema = string_schema(columns + ["ingest_date"])
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
+    return _dated(spark.read.option("mode", "PERMISSIVE"), columns, ingest_date, lambda r: r.json(path))
+
+
+def _dated(reader: DataFrameReader, columns: list[str], ingest_date: str | None, load: Callable[[DataFrameReader], DataFrame]) -> DataFrame:
+    if ingest_date is None:
+        return load(reader.schema(string_schema(columns + ["ingest_date"])))
+    return load(reader.schema(string_schema(columns))).withColumn("ingest_date", F.lit(ingest_date))
+
+
+# Folder of each feed under an extract root, and how its files are written.
+EXTRACT_FOLDERS = {
+    "txn_feed": ("transactions", read_csv_extracts),
+    "account_feed": ("accounts", read_csv_extracts),
+    "customer_feed": ("customers", read_jsonl_extracts),
+    "trade_feed": ("trades", read_csv_extracts),
+}
+
+
+def read_extracts(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """Read a feed from the text files in ``<root>/<dataset>/ingest_date=YYYY-MM-DD/``."""
+    folder, read = EXTRACT_FOLDERS[feed]
+    return read(spark, f"{root.rstrip('/')}/{folder}", FEED_COLUMNS[feed]).select(*feed_schema(feed).names)
 
 
 def latest_snapshot_date(feed: DataFrame) -> str | None:

@@ -4,16 +4,20 @@ Layout under a lake root::
 
     transformed/customers | accounts | investments      whole tables
     transformed/transactions/year=Y/month=M             insert-only, by business month
+    transformed/current_transactions/year=Y/month=M     one row per transaction, corrections applied
+    transformed/customer_versions/snapshot=D            history of customers, by snapshot
     rejected/customers | accounts | investments         quarantine, replaced per snapshot
     rejected/transactions/ingest_date=D                 quarantine, replaced per batch
     curated/fact_transactions/year=Y/month=M            rebuilt per month
     curated/monthly_spend_by_customer/year=Y/month=M
     curated/category_summary_monthly/year=Y/month=M
+    curated/account_totals_monthly/year=Y/month=M       what account_summary adds up
     curated/account_summary | portfolio_summary         rebuilt whole
     curated/fact_transactions_flat                      unpartitioned copy
-    state/ledger                                        one row per finished stage and batch
+    state/ledger                                        one row per attempt of a stage at a batch
     state/dimensions                                    one row per loaded snapshot
     state/built_from                                    which input a derived table reflects
+    state/open_swaps                                    partitions being replaced by rows of their own
 
 Tables are read with declared schemas, so partition values keep their types
 (``ingest_date`` stays text) whatever the session's inference settings.
@@ -53,13 +57,17 @@ SCHEMAS = {
     "rejected_customers": ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS + ["ingest_date", "reject_reason"]),
     "rejected_accounts": ", ".join(f"{c} string" for c in ACCOUNT_COLUMNS + ["ingest_date", "reject_reason"]),
     "rejected_investments": ", ".join(f"{c} string" for c in TRADE_COLUMNS + ["ingest_date", "reject_reason"]),
-    "ledger": "stage string, ingest_date string, rows_read bigint, new_rows bigint, "
-    "months array<struct<year:int,month:int>>",
+    "ledger": "stage string, run int, ingest_date string, rows_read bigint, duplicates bigint, rejected bigint, valid bigint, "
+    "new_rows bigint, added bigint, ok boolean, months array<struct<year:int,month:int>>",
     "dimension_ledger": "table_name string, snapshot_date string, rows_read bigint, duplicates bigint, "
     "valid bigint, rejected bigint, content string",
     "built_from": "table_name string, source string",
+    "open_swaps": "table_name string, aside string, keys array<string>, folders array<string>",
 }
 SCHEMAS["fact_transactions_flat"] = SCHEMAS["fact_transactions"]
+SCHEMAS["account_totals_monthly"] = SCHEMAS["account_summary"] + ", year int, month int"
+SCHEMAS["current_transactions"] = SCHEMAS["transactions"].replace("year int", "first_ingest_date string, year int")
+SCHEMAS["customer_versions"] = SCHEMAS["customers"].replace("ingest_date string", "valid_from string, valid_to string, snapshot string")
 
 MONTHLY_TABLES = ("transactions", "fact_transactions", "monthly_spend_by_customer", "category_summary_monthly")
 CURATED_TABLES = (
@@ -78,6 +86,9 @@ _FOLDERS = {
     "ledger": "state/ledger",
     "dimension_ledger": "state/dimensions",
     "built_from": "state/built_from",
+    "open_swaps": "state/open_swaps",
+    "current_transactions": "transformed/current_transactions",
+    "customer_versions": "transformed/customer_versions",
 }
 
 

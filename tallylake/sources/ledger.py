@@ -1,10 +1,12 @@
-"""The load ledger: one small Parquet table recording finished work.
+"""The load ledger: one small Parquet table of attempted and finished work.
 
-Each row says that a stage (``transactions`` or ``curated``) finished one
-ingest date, with the rows read, the rows the batch stored and the business
-months holding them.  A row is written only after the data it describes, so
-a restart repeats at most the batch that was in flight, and a batch is
-recorded at most once per stage.
+Each row is one attempt of a stage at one ingest date: ``transactions`` (the
+batch load), ``curated`` (the build of the marts), ``corrections`` and
+``customer_history``.  It is written after the data it describes, so a restart
+repeats at most the batch that was in flight.  An attempt whose counts don't add
+up is kept for the record but leaves its batch pending.  ``new_rows`` counts the
+rows that a batch has stored so far, over all attempts; ``added`` those of this
+attempt.
 """
 
 from __future__ import annotations
@@ -14,36 +16,48 @@ from pyspark.sql import functions as F
 
 from tallylake.sources.lake import read_table, replace_table, schema_of, table_path
 
+_SAME_UNLESS = ("rows_read", "duplicates", "rejected", "valid", "new_rows", "ok", "months")
+
 
 def ledger(spark: SparkSession, lake: str, stage: str | None = None) -> DataFrame:
-    """One row per stage and batch; of a batch that was recorded again after more files, the last."""
-    df = read_table(spark, lake, "ledger")
-    last = F.max_by(F.struct("*"), F.struct("rows_read", "new_rows"))
-    df = df.groupBy("stage", "ingest_date").agg(last.alias("r")).select("r.*")
+    """One row per stage and finished batch: its last attempt that reconciled."""
+    # Ledgers written before attempts were numbered hold finished ones only.
+    df = read_table(spark, lake, "ledger").where(F.coalesce("ok", F.lit(True)))
+    df = df.groupBy("stage", "ingest_date").agg(F.max_by(F.struct("*"), F.coalesce("run", F.lit(0))).alias("r")).select("r.*")
     return df if stage is None else df.where(F.col("stage") == stage)
 
 
+def attempts(spark: SparkSession, lake: str, stage: str = "transactions") -> DataFrame:
+    """Every recorded attempt of a stage, also those that left their batch pending."""
+    return read_table(spark, lake, "ledger").where(F.col("stage") == stage)
+
+
 def recorded(spark: SparkSession, lake: str, stage: str) -> dict[str, dict]:
-    """Recorded ingest dates of a stage with their counts and months (one small row per batch)."""
+    """Finished ingest dates of a stage with their counts and months (one small row per batch)."""
     out = {}
     for r in ledger(spark, lake, stage).collect():
-        months = [(m["year"], m["month"]) for m in (r["months"] or [])]
-        out[r["ingest_date"]] = {"rows_read": r["rows_read"], "new_rows": r["new_rows"], "months": months}
+        out[r["ingest_date"]] = {**r.asDict(), "months": [(m["year"], m["month"]) for m in (r["months"] or [])]}
     return out
 
 
-def record(spark: SparkSession, lake: str, stage: str, entries: list[tuple]) -> None:
-    """Append ``(ingest_date, rows_read, new_rows, months)`` entries that ``stage`` has not recorded with as many rows."""
-    done = recorded(spark, lake, stage)
-    rows = [
-        (stage, d, rows_read, new_rows, [(y, m) for y, m in months])
-        for d, rows_read, new_rows, months in entries
-        if d not in done or (rows_read or 0) > (done[d]["rows_read"] or 0)
-    ]
+def next_run(spark: SparkSession, lake: str) -> int:
+    """Number of the next run of a job; later runs have higher numbers."""
+    return (read_table(spark, lake, "ledger").agg(F.max("run")).first()[0] or 0) + 1
+
+
+def record(spark: SparkSession, lake: str, stage: str, run: int, entries: list[dict], done: dict[str, dict]) -> None:
+    """Append attempts that tell something new against ``done``, what ``recorded`` gave before.
+
+    An entry names its ``ingest_date``, ``months`` and any of the counts.
+    """
+    rows = []
+    for e in entries:
+        e = {"rows_read": None, "duplicates": None, "rejected": None, "valid": None, "new_rows": None, "added": None, "ok": True, **e}
+        old = done.get(e["ingest_date"])
+        if old is None or any(old[k] != e[k] for k in _SAME_UNLESS):
+            rows.append((stage, run, *(e[c] for c in schema_of("ledger").names[2:])))
     if rows:
-        spark.createDataFrame(rows, schema_of("ledger")).coalesce(1).write.mode("append").parquet(
-            table_path(lake, "ledger")
-        )
+        spark.createDataFrame(rows, schema_of("ledger")).coalesce(1).write.mode("append").parquet(table_path(lake, "ledger"))
 
 
 def built_from(spark: SparkSession, lake: str) -> dict[str, str]:

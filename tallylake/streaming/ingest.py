@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallylake.plans.loads import RECONCILIATION_SCHEMA, clean_account_keys, load_batches
+from tallylake.plans.loads import clean_account_keys, load_batch
+from tallylake.sources import ledger as ledger_table
 from tallylake.sources.feeds import TXN_COLUMNS, batch_dates, feed_schema, string_schema
-from tallylake.sources.lake import table_path
+from tallylake.sources.swap import finish_swaps
 
 
 def _landed(reader: DataStreamReader | DataFrameReader, landing: str, fmt: str) -> DataFrame:
@@ -44,18 +45,18 @@ def transaction_rows(spark: SparkSession, landing: str, fmt: str = "parquet") ->
     return _landed(spark.read, landing, fmt)
 
 
-def apply_batches(spark: SparkSession, lake: str, rows: DataFrame, **join_opts) -> DataFrame:
-    """Load every ingest date present in ``rows``; returns the reconciliation of each.
+def apply_batches(spark: SparkSession, lake: str, rows: DataFrame, **join_opts) -> None:
+    """Load every ingest date present in ``rows``.
 
     A date that was loaded before is loaded again: rows already stored are
-    left alone, new ones are added, and its quarantine is replaced.
+    left alone, new ones are added, and its quarantine and its reconciliation
+    (``plans.loads.reconciliation``) are replaced.
     """
     accounts = clean_account_keys(spark, lake)
-    found = []
+    finish_swaps(spark, lake)
+    done, run = ledger_table.recorded(spark, lake, "transactions"), ledger_table.next_run(spark, lake)
     for d in batch_dates(rows):
-        batches, _ = load_batches(spark, lake, rows.where(F.col("ingest_date") == d), [d], accounts, **join_opts)
-        found.extend(batches)
-    return spark.createDataFrame(found, RECONCILIATION_SCHEMA)
+        load_batch(spark, lake, rows.where(F.col("ingest_date") == d), d, accounts, run, done, **join_opts)
 
 
 def start_transaction_ingest(
@@ -75,8 +76,7 @@ def start_transaction_ingest(
         dates = batch_dates(batch)
         if dates:
             landed = transaction_rows(batch.sparkSession, landing, fmt).where(F.col("ingest_date").isin(dates))
-            checked = apply_batches(batch.sparkSession, lake, landed, **join_opts)
-            checked.write.mode("append").parquet(table_path(lake, "ingest_reconciliation"))
+            apply_batches(batch.sparkSession, lake, landed, **join_opts)
 
     writer = transaction_stream(spark, landing, fmt).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
