@@ -51,11 +51,12 @@ class PieceModel:
         self.decoded = [b"" if special[i] else as_byte.get(i, names[i].replace(SPACE, " ").encode()) for i in range(self.size)]
         own = {names[i]: i for i in range(self.size) if not special[i] and i not in as_byte}
         order = sorted(own.values(), key=lambda i: (-model.get_score(i), i))
-        self.by_rank = np.array(order, np.int64)
+        self.by_rank = np.array(order, np.int32)
         rank = {i: r for r, i in enumerate(order)}
         pairs = {own[p[:k]] * self.size + own[p[k:]]: rank[i] for p, i in own.items() for k in range(1, len(p)) if p[:k] in own and p[k:] in own}
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.ranks = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
+        self.ranks = np.array([pairs[k] for k in self.pairs.tolist()], np.int32)
+        self.tables = self.hashed_pairs()
         single = {ord(p): i for p, i in own.items() if len(p) == 1 and p != SPACE}
         # Characters without a piece stand for themselves above the last id.
         self.char_at = np.arange(max(single) + 1, dtype=np.int64) + self.size
@@ -64,13 +65,28 @@ class PieceModel:
 
     def symbols(self, points: np.ndarray) -> np.ndarray:
         known = points < len(self.char_at)
-        return np.where(known, self.char_at[np.where(known, points, 0)], points + self.size)
+        return np.where(known, self.char_at[np.where(known, points, 0)], points + self.size).astype(np.int32)
+
+    def hashed_pairs(self) -> list[tuple[np.uint64, np.uint64, np.ndarray]]:
+        """Hash tables of the pairs' places; a pair whose slot is taken goes to the next table, so few are needed."""
+        left, tables, rng = np.arange(len(self.pairs), dtype=np.int32), [], np.random.default_rng(6)
+        bits = len(self.pairs).bit_length() + 4
+        while len(left):
+            factor, shift = rng.integers(0, 2**63, dtype=np.uint64) * np.uint64(2) + np.uint64(1), np.uint64(64 - bits)
+            table, slots = np.zeros(1 << bits, np.int32), self.pairs[left].view(np.uint64) * factor >> shift
+            table[slots] = left
+            tables.append((factor, shift, table))
+            left = left[table[slots] != left]
+        return tables
 
     def merges(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the piece that each pair makes, or NONE if there is none."""
-        pair = np.where((left >= 0) & (right >= 0) & (left < self.size) & (right < self.size), left * self.size + right, -1)
-        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == pair, self.ranks[at], NONE)
+        pair = np.where((left >= 0) & (right >= 0) & (left < self.size) & (right < self.size), left.astype(np.int64) * self.size + right, -1)
+        rank = np.full(pair.shape, NONE, np.int32)
+        for factor, shift, table in self.tables:
+            at = table[pair.view(np.uint64) * factor >> shift]
+            rank = np.where(self.pairs[at] == pair, self.ranks[at], rank)
+        return rank
 
     def merge_rows(self, symbols: np.ndarray, banned: np.ndarray) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
         """Merge every row (padded with -1) without its banned merges.
@@ -86,7 +102,7 @@ class PieceModel:
                 rank = np.where(merge_codes(place, rank) == ban.reshape(-1, *[1] * (rank.ndim - 1)), NONE, rank)
             return rank
 
-        place = np.broadcast_to(np.arange(symbols.shape[1]), symbols.shape)
+        place = np.broadcast_to(np.arange(symbols.shape[1], dtype=np.int32), symbols.shape)
         rank = allowed(self.merges(symbols[:, :-1], symbols[:, 1:]), place[:, :-1], banned)
         for step in range(symbols.shape[1]):
             if not rank.shape[1]:
