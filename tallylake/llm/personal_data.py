@@ -42,18 +42,45 @@ COUNTRY = r"^\+[0-9]{1,3}(?:[\x20.-]+|(?=\())"
 FEATURES = ["kind", "length", "digits", "marks", "plus", "brackets", "groups", "before", "after", "luhn"]
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where it is used for every element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(values: Column, total: Callable[[Column], Column]) -> Column:
+    """The total of an array up to each of its elements: over whole blocks first, then within the element's own."""
+    block = 64
+
+    def from_blocks(v: Column, totals: Column) -> Column:
+        before = F.transform(totals, lambda _, b: total(F.slice(totals, F.lit(1), b)))
+
+        def up_to(i: Column, t: Column) -> Column:
+            return total(F.array(F.get(t, F.floor(i / block).cast("int")), total(F.slice(v, i - i % block + 1, i % block + 1))))
+
+        return _with(before, lambda t: F.transform(v, lambda _, i: up_to(i, t)))
+
+    def of(v: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.greatest(F.floor((F.size(v) - 1) / block), F.lit(0)).cast("int"))
+        return _with(F.transform(blocks, lambda b: total(F.slice(v, b * block + 1, F.lit(block)))), lambda t: from_blocks(v, t))
+
+    return _with(values, of)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, b: a + b)
+
+
 def _located(text: Column, pattern: str) -> Column:
     """Matches of a pattern with their start and end in code points."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-
-    def total(parts: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda sum_, part: sum_ + F.length(part))
 
-    def place(match: Column, i: Column) -> Column:
-        start = total(gaps, i + 1) + total(found, i)
-        return F.struct(start.alias("start"), (start + F.length(match)).alias("end"), match.alias("match"))
+    def placed(found: Column) -> Column:
+        # A match ends after all the gaps and matches up to it.
+        lengths = F.zip_with(found, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), lambda match, gap: F.length(match) + F.length(gap))
+        ends = _running(lengths, _sum)
+        return F.zip_with(found, ends, lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("match")))
 
-    return F.when(F.size(found) > 0, F.transform(found, place)).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>"))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return _with(found, lambda f: F.when(F.size(f) > 0, placed(f)).otherwise(F.array().cast("array<struct<start:int,end:int,match:string>>")))
 
 
 def _digits(match: Column) -> Column:
@@ -170,18 +197,24 @@ def with_personal_data(documents: DataFrame, text_col: str = "text", judge: tupl
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind, such as ``<email>``."""
-    at = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     names = F.array(*(F.lit(f"<{k}>") for k in KINDS))
 
-    def end_before(i: Column) -> Column:
-        return F.coalesce(F.array_max(F.transform(F.slice(at, F.lit(1), i), lambda s: s["end"])), F.lit(0))
+    def cut(at: Column) -> Column:
+        # Where the text goes on before each span, and after the last one.
+        ends = F.concat(F.array(F.lit(0)), _running(F.transform(at, lambda s: s["end"]), lambda v: F.coalesce(F.array_max(v), F.lit(0))))
+
+        def piece(s: Column, end: Column) -> Column:
+            kept = F.substr(text, end + 1, F.greatest(s["start"] - end, F.lit(0)))
+            return F.concat(kept, F.when(s["start"] >= end, F.element_at(names, s["kind"] + 1)).otherwise(""))
 
-    def piece(s: Column, i: Column) -> Column:
-        kept = F.substr(text, end_before(i) + 1, F.greatest(s["start"] - end_before(i), F.lit(0)))
-        return F.concat(kept, F.when(s["start"] >= end_before(i), F.element_at(names, s["kind"] + 1)).otherwise(""))
+        def joined(ends: Column) -> Column:
+            pieces = F.zip_with(at, F.slice(ends, F.lit(1), F.size(at)), piece)
+            return F.concat(F.array_join(pieces, ""), F.substr(text, F.element_at(ends, -1) + 1))
 
-    rest = F.substr(text, end_before(F.size(at)) + 1)
-    return F.when(F.size(spans) > 0, F.concat(F.array_join(F.transform(at, piece), ""), rest)).otherwise(text)
+        return _with(ends, joined)
+
+    at = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.when(F.size(spans) > 0, _with(at, cut)).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:

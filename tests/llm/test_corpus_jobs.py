@@ -116,6 +116,15 @@ def test_national_phone_numbers(spark):
     assert row["base_spans"] == [] and row["t"] == "ask <phone> or 10.20.30.300 today"
 
 
+def test_many_matches_in_one_text(spark):
+    # Made-up addresses, more than fit one block of running totals.
+    text = "é " + " | ".join(f"10.0.{i % 250}.{i // 250}" for i in range(3000))
+    row = with_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), judge=candidate_judge(spark.createDataFrame([], "doc_id bigint, text string")))
+    row = row.select("*", redacted(F.col("text"), F.col("spans")).alias("t")).first()
+    assert [text[s["start"] : s["end"]] for s in row["base_spans"]] == text[2:].split(" | ")
+    assert row["t"] == "é " + " | ".join(["<ip>"] * 3000)
+
+
 def test_mixing(spark, odd):
     rows = [(i, "w " * (1 + i % 7), "en", "abc"[i % 3], 0) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCUMENTS)
