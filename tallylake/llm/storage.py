@@ -36,15 +36,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def drop_finished_shuffles(spark: SparkSession) -> None:
-    """Free the disk that steps before a stored table took.
-
-    Spark removes a shuffle's files once the driver's garbage collector finds
-    that no plan needs them; a driver with little to do may not collect for long.
-    """
-    spark._jvm.System.gc()
-
-
 def broadcast_within(df: DataFrame, megabytes: int = 32) -> DataFrame:
     """``broadcast(df)`` if its measured size is within a bound, else ``df`` for a shuffled join."""
     lengths = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns]
