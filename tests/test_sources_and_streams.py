@@ -32,11 +32,45 @@ def test_csv_extracts_round_trip(spark, tmp_path):
          .option("ignoreTrailingWhiteSpace", "false").csv(f"{root}/ingest_date={d}"))
     back = read_csv_extracts(spark, root, TXN_COLUMNS)
     assert back.where(~F.col("source_file").contains("ingest_date=")).count() == 0
-    # CSV cannot tell an empty field from a missing one; both read back as null.
-    def blank_as_null(df):
-        return df.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in df.columns])
-
-    assert diff(blank_as_null(feed.drop("source_file")), blank_as_null(back.drop("source_file"))) == 0
+    assert diff(feed.drop("source_file"), back.drop("source_file")) == 0
+
+
+def write_text_extracts(root):
+    """Made-up extracts: odd but valid text, nulls beside empty values, a row of nulls and an unreadable line."""
+    texts = {
+        "transactions/ingest_date=2026-07-01/a.csv": 'txn_id,account_id,txn_date,amount,txn_type,category,merchant\n'
+        'T1,A1,2026-06-01,12.40,DEBIT,"",\n"T2","A1","2026-06-02"," 3.00 ","CREDIT","Rent","  Tab\there, ""quoted"" \\ é "\n,,,,,,\n',
+        "transactions/ingest_date=2026-07-08/b.csv": "txn_id,account_id,txn_date,amount,txn_type,category,merchant\nT3,A9,2026-07-01,1.00,DEBIT,Rent,M\n",
+        "accounts/ingest_date=2026-06-30/a.csv": "account_id,customer_id,account_type,open_date,balance,status\nA1,C1,savings,2020-01-01,10.00,active\n",
+        "trades/ingest_date=2026-06-30/a.csv": "investment_id,customer_id,product,units,price,trade_date\nI1,C1,stock,5,2.00,2025-01-01\n",
+        "customers/ingest_date=2026-06-30/a.json": '{"customer_id":"C1","name":"Ann","email":"","city":null,"segment":"retail","signup_date":"2020-01-01"}\n{broken\n',
+    }
+    for name, text in texts.items():
+        path = root / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+
+
+def test_text_extracts_keep_exact_values(spark, tmp_path):
+    write_text_extracts(tmp_path)
+    rows = {r["txn_id"]: tuple(r)[1:8] for r in FeedLayers.from_extracts(spark, str(tmp_path)).txn_feed.collect()}
+    assert rows == {
+        "T1": ("A1", "2026-06-01", "12.40", "DEBIT", "", None, "2026-07-01"),
+        "T2": ("A1", "2026-06-02", " 3.00 ", "CREDIT", "Rent", '  Tab\there, "quoted" \\ é ', "2026-07-01"),
+        "T3": ("A9", "2026-07-01", "1.00", "DEBIT", "Rent", "M", "2026-07-08"),
+        None: (None, None, None, None, None, None, "2026-07-01"),
+    }
+
+
+def test_command_builds_a_lake_from_text_extracts(spark, tmp_path, capsys):
+    from tallylake.__main__ import main
+
+    write_text_extracts(tmp_path / "landing")
+    main(["--extracts", str(tmp_path / "landing"), "--lake", str(tmp_path / "lake"), "--database", "lake_from_text"])
+    counts = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert [counts[t] for t in ("fact_transactions", "rejected_transactions", "customers", "rejected_customers", "portfolio_summary")] == ["2", "2", "1", "1", "1"]
+    found = {(r["reject_reason"], r["source_file"].rsplit("/", 1)[-1]) for r in read_table(spark, str(tmp_path / "lake"), "rejected_transactions").collect()}
+    assert found == {("null_txn_id", "a.csv"), ("orphan_account", "b.csv")}
 
 
 def test_jsonl_extracts_keep_unreadable_lines(spark, tmp_path):
