@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.compare import multiset_differences
+from tallylake.operators.compare import multiset_differences, table_differences
 from tallylake.plans import corrections, curated, dimensions, history, quality, reports, snapshots, transactions
 from tallylake.plans import catalog_tables, loads
 from tallylake.plans.lake_build import build_lake
@@ -315,7 +315,8 @@ def incremental_equals_full_build(spark, folder):
     loads.build_curated_layer(spark, lake_b)
     rows = []
     for t in CURATED_TABLES:
-        d = multiset_differences(read_table(spark, lake_a, t), read_table(spark, lake_b, t)).first()
+        a, b = read_table(spark, lake_a, t), read_table(spark, lake_b, t)
+        d = table_differences(a, b, [c for c in ("year", "month") if c in a.columns]).first()
         rows.append((t, d["left_rows"], d["right_rows"], d["differences"], d["differences"] == 0))
     return spark.createDataFrame(rows, "table_name string, rows_a bigint, rows_b bigint, differences bigint, ok boolean")
 
@@ -334,7 +335,7 @@ def layout_equivalence(spark, folder):
         checks.append((name, fn(flat, by_partition=False), fn(fact, by_partition=True)))
     rows = []
     for name, left, right in checks:
-        d = multiset_differences(left, right).first()
+        d = (table_differences(left, right, ["year", "month"]) if left is fact else multiset_differences(left, right)).first()
         rows.append((name, d["left_rows"], d["right_rows"], d["differences"], d["differences"] == 0))
     return spark.createDataFrame(rows, "check_name string, left_rows bigint, right_rows bigint, differences bigint, ok boolean")
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tallylake.operators.compare import multiset_differences
+from tallylake.operators.compare import compared_groups, multiset_differences, table_differences
 from tallylake.operators.dedupe import keep_smallest_per_key
 from tallylake.operators.joins import flag_missing_key, lookup_join
 from tallylake.operators.ranking import equal_count_bucket, global_positions
@@ -55,8 +55,8 @@ def test_hot_key_split_join_equals_plain_join(spark):
     lookup = spark.createDataFrame([(f"K{i}", f"name{i}") for i in range(20)] + [("HOT", "hot")], "key string, name string")
     for how in ("inner", "left", "left_semi", "left_anti"):
         plain = lookup_join(large, lookup, "key", how)
-        split = lookup_join(large, lookup, "key", how, max_broadcast_rows=0, split_hot_keys=True, hot_key_rows=50)
-        shuffled = lookup_join(large, lookup, "key", how, max_broadcast_rows=0)
+        split = lookup_join(large, lookup, "key", how, max_broadcast_rows=0, hot_key_share=0.1)
+        shuffled = lookup_join(large, lookup, "key", how, max_broadcast_rows=0, split_hot_keys=False)
         assert multiset_differences(plain, split).first()["differences"] == 0
         assert multiset_differences(plain, shuffled).first()["differences"] == 0
 
@@ -66,3 +66,23 @@ def test_flag_missing_key_keeps_every_row(spark):
     known = spark.createDataFrame([("A1",)], "account_id string")
     got = sorted((r["account_id"] or "", r["bad"]) for r in flag_missing_key(df, known, "account_id", "bad").collect())
     assert got == [("", True), ("A1", False), ("A1", False), ("A9", True)]
+
+
+def test_fingerprints_find_the_months_that_differ(spark):
+    cols = "month int, a string, b string"
+    rows = [(1, "x", None), (1, "x", None), (2, "x", "y"), (2, "y", "x"), (None, "n", "n")]
+    left = spark.createDataFrame(rows, cols)
+    same = spark.createDataFrame(rows[::-1], cols).select("b", "month", "a").repartition(3)
+    assert all(r["equal"] for r in compared_groups(left, same, ["month"]).collect())
+    assert tuple(table_differences(left, same, ["month"]).first()) == (5, 5, 0)
+    # A null in another column, a pair of repeated rows replaced by another pair, and a month of one side only.
+    for other, differing, expected in (
+        ([(1, None, "x"), (1, "x", None), *rows[2:]], {1}, (5, 5, 2)),
+        ([(1, "z", None), (1, "z", None), *rows[2:]], {1}, (5, 5, 4)),
+        ([*rows[:4], (3, "n", "n")], {None, 3}, (5, 5, 2)),
+        ([], {1, 2, None}, (5, 0, 5)),
+    ):
+        right = spark.createDataFrame(other, cols)
+        assert {r["month"] for r in compared_groups(left, right, ["month"]).where("not equal").collect()} == differing
+        assert tuple(table_differences(left, right, ["month"]).first()) == expected
+        assert tuple(table_differences(left, right, []).first()) == expected

@@ -1,17 +1,18 @@
-"""Hot keys: the shuffled and hot-key-split join paths give the default answers."""
+"""Hot keys: the shuffled and spread join paths give the default answers."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
 from tallylake.operators.compare import multiset_differences
+from tallylake.operators.joins import DEFAULT_HOT_SHARE, hot_key_hashes, lookup_join
 from tallylake.operators.dedupe import keep_smallest_per_key
 from tallylake.plans.layers import FeedLayers
 
 from conftest import data_dir
 
-SPLIT = {"max_broadcast_rows": 0, "split_hot_keys": True, "hot_key_rows": 20}
-SHUFFLED = {"max_broadcast_rows": 0}
+SPREAD = {"max_broadcast_rows": 0}
+SHUFFLED = {"max_broadcast_rows": 0, "split_hot_keys": False}
 
 
 def diff(a, b):
@@ -22,9 +23,9 @@ def test_fact_and_marts_agree_on_every_join_path(spark):
     folder = data_dir("sf0.001")
     default = FeedLayers.from_folder(spark, folder)
     hot = default.fact.groupBy("account_id").count().orderBy(F.desc("count")).first()
-    # The settlement account carries far more rows than the hot-key threshold.
-    assert hot["count"] > 10 * SPLIT["hot_key_rows"]
-    for opts in (SPLIT, SHUFFLED):
+    # The settlement account carries far more rows than a key needs to be spread.
+    assert hot["count"] > 10 * DEFAULT_HOT_SHARE * default.fact.count()
+    for opts in (SPREAD, SHUFFLED):
         other = FeedLayers.from_folder(spark, folder, **opts)
         assert diff(default.accounts, other.accounts) == 0
         assert diff(default.transactions_checked.rejected, other.transactions_checked.rejected) == 0
@@ -39,3 +40,29 @@ def test_one_key_with_a_third_of_all_rows(spark):
     got = {r["k"]: (r["a"], r["b"], r["copies"]) for r in keep_smallest_per_key(df, ["k"], ["a", "b"]).collect()}
     assert got["HOT"] == ("v000", "0", 3000)
     assert len(got) == 6001
+
+
+def test_several_hot_keys_and_null_keys_are_spread(spark):
+    # Three keys with a fifth of the rows each, a fifth without a key, and many rare keys.
+    key = F.when(F.col("id") % 5 < 3, F.concat(F.lit("HOT"), (F.col("id") % 5).cast("string"))).when(F.col("id") % 5 == 4, F.concat(F.lit("K"), F.col("id").cast("string")))
+    large = spark.range(20_000).select(key.alias("k"), F.col("id").alias("v"))
+    lookup = large.select("k").where("k is not null and k != 'HOT2'").distinct().withColumn("name", F.lower("k"))
+    found = hot_key_hashes(large, F.xxhash64("k"))
+    hot = [r[0] for r in spark.createDataFrame([("HOT0",), ("HOT1",), ("HOT2",)], "k string").select(F.xxhash64("k")).collect()]
+    assert set(hot) <= set(found) and len(found) <= 1 / DEFAULT_HOT_SHARE
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        spread = lookup_join(large, lookup, "k", how, max_broadcast_rows=0)
+        assert diff(spread, lookup_join(large, lookup, "k", how)) == 0
+    # Without adaptive merging of partitions, every task of the join gets a part of the hot rows.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = lookup_join(large, lookup, "k", "left", max_broadcast_rows=0)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == 4 and max(sizes) < 2 * 20_000 / 4
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_keys_of_different_types_still_meet(spark):
+    large, lookup = spark.range(50).select((F.col("id") % 2).cast("int").alias("k"), "id"), spark.range(2).select(F.col("id").alias("k"))
+    assert lookup_join(large, lookup, "k", max_broadcast_rows=0).count() == 50
