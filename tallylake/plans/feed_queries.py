@@ -18,13 +18,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.operators.compare import multiset_differences, table_differences
-from tallylake.plans import corrections, curated, dimensions, history, quality, reports, snapshots, transactions
+from tallylake.plans import accounts_and_customers, changes, corrections, curated, extract_profile
+from tallylake.plans import dimensions, history, quality, reports, snapshots, transactions
 from tallylake.plans import catalog_tables, loads
 from tallylake.plans.lake_build import build_lake
 from tallylake.plans.layers import FeedLayers
 from tallylake.sources import ledger as ledger_table
 from tallylake.sources.feeds import batch_dates, read_feed
-from tallylake.sources.lake import CURATED_TABLES, read_months, read_table
+from tallylake.sources.lake import CURATED_TABLES, overwrite_months, read_months, read_table, table_path
 from tallylake.session import ensure_checkpoint_dir, scratch_path
 
 _shared_lakes: dict[tuple[str, str], tuple[str, str]] = {}
@@ -507,3 +508,40 @@ def merchant_concentration(spark, folder):
 
 def late_arrival_lag(spark, folder):
     return reports.late_arrival_lag(lake_table(spark, folder, "transactions"))
+
+
+# ------------------------------------------- single accounts and customers
+
+def account_statements(spark, folder):
+    """Write the statements of every account beside the other curated tables and return them."""
+    lake, _ = shared_lake(spark, folder)
+    rows = accounts_and_customers.account_statements(read_table(spark, lake, "account_totals_monthly"), read_table(spark, lake, "accounts"))
+    overwrite_months(rows, table_path(lake, "account_statements"))
+    return read_table(spark, lake, "account_statements").select(*rows.columns)
+
+
+def recurring_payments(spark, folder, min_months: int = 3):
+    return accounts_and_customers.recurring_payments(_fact(spark, folder), min_months)
+
+
+def customer_profile(spark, folder):
+    tables = (lake_table(spark, folder, t) for t in ("customers", "accounts", "fact_transactions", "investments"))
+    return accounts_and_customers.customer_profile(*tables)
+
+
+def dashboard_totals(spark, folder):
+    return accounts_and_customers.dashboard_totals(_fact(spark, folder))
+
+
+def profile_extracts(spark, folder):
+    return extract_profile.profile_extracts({f: read_feed(spark, folder, f) for f in ("txn_feed", "account_feed", "customer_feed", "trade_feed")})
+
+
+def publish_fact_changes(spark, folder, since: str = "2026-07-01"):
+    """Changes of the fact table since the batches and snapshots of a date."""
+    L = _layers(spark, folder)
+    known = (feed.where(F.col("ingest_date") <= since) for feed in (L.txn_feed, L.account_feed, L.customer_feed, L.trade_feed))
+    earlier = new_lake(spark, "earlier")
+    overwrite_months(FeedLayers(*known).fact, table_path(earlier, "fact_transactions"))
+    lake, _ = shared_lake(spark, folder)
+    return changes.publish_fact_changes(spark, earlier, lake)

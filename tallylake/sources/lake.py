@@ -12,6 +12,8 @@ Layout under a lake root::
     curated/monthly_spend_by_customer/year=Y/month=M
     curated/category_summary_monthly/year=Y/month=M
     curated/account_totals_monthly/year=Y/month=M       what account_summary adds up
+    curated/account_statements/year=Y/month=M           one statement per account and month
+    curated/fact_changes                                what changed since an earlier state
     curated/account_summary | portfolio_summary         rebuilt whole
     curated/fact_transactions_flat                      unpartitioned copy
     state/ledger                                        one row per attempt of a stage at a batch
@@ -66,6 +68,11 @@ SCHEMAS = {
 }
 SCHEMAS["fact_transactions_flat"] = SCHEMAS["fact_transactions"]
 SCHEMAS["account_totals_monthly"] = SCHEMAS["account_summary"] + ", year int, month int"
+SCHEMAS["fact_changes"] = "change string, " + SCHEMAS["fact_transactions"]
+SCHEMAS["account_statements"] = (
+    "account_id string, customer_id string, opening_balance decimal(25,2), txn_count bigint, "
+    "total_debit decimal(22,2), total_credit decimal(22,2), closing_balance decimal(25,2), year int, month int"
+)
 SCHEMAS["current_transactions"] = SCHEMAS["transactions"].replace("year int", "first_ingest_date string, year int")
 SCHEMAS["customer_versions"] = SCHEMAS["customers"].replace("ingest_date string", "valid_from string, valid_to string, snapshot string")
 
