@@ -164,6 +164,31 @@ def test_licences_where_most_files_carry_one_notice(spark):
     assert [r["own_licence"] for r in single] == ["Apache-2.0"]
 
 
+def test_usual_headers_in_comments(spark):
+    gnu = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {}General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful.
+ */
+"""
+    permission = full_texts()["MIT"].split("\n\n")[1]
+    pointer = "// Use of this source code is governed by {} license that can be\n// found in the LICENSE file.\n\n"
+    heads = {
+        "tag": ("# SPDX-License-Identifier: MIT\n", "MIT"), "other tag": ("// SPDX-License-Identifier: EPL-2.0\n", "EPL-2.0"),
+        "mit": ("".join(f"# {line}\n" for line in permission.split("\n")) + "\n", "MIT"),
+        "gpl": (gnu.format(""), "GPL-3.0"), "lgpl": (gnu.format("Lesser "), "LGPL-3.0"), "agpl": (gnu.format("Affero "), "AGPL-3.0"),
+        "bsd": (pointer.format("a BSD-style"), "BSD-3-Clause"), "unknown": (pointer.format("a proprietary"), None), "none": ("", None),
+    }
+    files = [(path, head + prose(i)) for i, (path, (head, _)) in enumerate(heads.items())] + [(f"x{i}", prose(i)) for i in range(20, 30)]
+    found = {r["path"]: r["own_licence"] for r in licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {path: found[path] for path in heads} == {path: licence for path, (_, licence) in heads.items()}
+    assert all(found[f"x{i}"] is None for i in range(20, 30))
+    assert licences(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
 def test_full_licence_files_speak_for_their_folders(spark):
     files = [row for name, text in full_texts().items() for row in ((f"{name}/LICENSE", f"Copyright (c) 2020 Some Holder\n\n{text}"), (f"{name}/src/code", prose(7)))]
     found = {r["path"]: (r["licence"], r["inherited_from"]) for r in licences(spark.createDataFrame([*files, ("other/code", prose(8))], "path string, text string")).collect()}
