@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from tallylake.llm.personal_data import candidate_judge, redacted, with_personal
 from tallylake.llm.pieces import PieceModel, piece_coders
 from tallylake.llm.quality import quality_rule
 from tallylake.llm.repeats import maximal_repeats, without_repeats
+from tallylake.llm.storage import stored
 from tallylake.llm.toxicity import toxicity_score
 from tallylake.llm.urls import filter_urls
 from tallylake.llm.vectors import nearest_neighbours
@@ -239,3 +241,19 @@ def test_pipeline_keeps_columns(spark, odd, tmp_path):
     spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert rows and all(len(r["ids"]) > 50 for r in rows)
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {f for f in files.split("\n") if os.path.basename(f).startswith("shuffle_") and f.endswith(".data")}
+
+    before = shuffle_files()
+    table = stored(spark.range(1000).repartition(7, "id"), "shuffled")
+    table = stored(table.groupBy((F.col("id") % 10).alias("k")).count(), "counted")
+    # Spark deletes the files in the background.
+    deadline = time.monotonic() + 20
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert table.agg(F.sum("count")).first()[0] == 1000
