@@ -30,6 +30,7 @@ from tallylake.sources.lake import (
     append_months,
     count_by_month,
     month_list,
+    months_side_by_side,
     overwrite_months,
     read_months,
     read_table,
@@ -358,7 +359,8 @@ def rebuild_months(spark: SparkSession, lake: str, months: list[tuple[int, int]]
         marts.append(lambda: replace_table(curated.portfolio_summary(enriched), table_path(lake, "portfolio_summary")))
     if marts:
         # The marts read only the fact table just written or the dimensions, so their jobs run side by side.
-        run_together(*marts)
+        with months_side_by_side(spark):
+            run_together(*marts)
         ledger_table.set_built_from(spark, lake, "portfolio_summary", owners_and_trades)
 
 
@@ -380,8 +382,9 @@ def refresh_after_snapshot(spark: SparkSession, lake: str, **join_opts) -> DataF
 
 def replace_months_fully(df: DataFrame, path: str) -> None:
     """Replace a month-partitioned table as a whole (months that became empty disappear)."""
-    (df.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year", "month").parquet(path))
+    with months_side_by_side(df.sparkSession):
+        (df.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("year", "month").parquet(path))
 
 
 def _check_join(txn: DataFrame, fact: DataFrame) -> None:

@@ -27,6 +27,9 @@ Tables are read with declared schemas, so partition values keep their types
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,24 +141,44 @@ def read_months(spark: SparkSession, lake: str, table: str, months: list[tuple[i
     return read_table(spark, lake, table).where(month_filter(months))
 
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@contextmanager
+def months_side_by_side(spark: SparkSession, months: int = 32) -> Iterator[None]:
+    """Let a task write up to ``months`` month folders at once instead of sorting its rows by month first.
+
+    Sorting large months spills them to disk.  Writes from parallel threads need
+    one such block around all of them, as the setting is the session's.
+    """
+    before = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, str(months))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_FILES, before)
+
+
 def append_months(df: DataFrame, path: str) -> None:
     """Append rows into ``year=/month=`` folders; existing files are never rewritten.
 
     The rebalance hint lets adaptive execution split a large month into
     several right-sized files instead of one task per month.
     """
-    (df.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(path))
+    with months_side_by_side(df.sparkSession):
+        df.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(path)
 
 
 def overwrite_months(df: DataFrame, path: str) -> None:
     """Replace exactly the month partitions present in ``df``; other months stay untouched."""
-    (
-        df.hint("rebalance", "year", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(path)
-    )
+    with months_side_by_side(df.sparkSession):
+        (
+            df.hint("rebalance", "year", "month")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(path)
+        )
 
 
 def replace_table(df: DataFrame, path: str) -> None:

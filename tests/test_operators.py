@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallylake.operators.compare import compared_groups, multiset_differences, table_differences
 from tallylake.operators.dedupe import keep_smallest_per_key
 from tallylake.operators.joins import flag_missing_key, lookup_join
 from tallylake.operators.ranking import equal_count_bucket, global_positions
+from tallylake.plans.transactions import new_rows
+from tallylake.sources.lake import OPEN_FILES, append_months, overwrite_months
 
 
 def test_global_positions_match_sorted_order(spark):
@@ -86,3 +89,43 @@ def test_fingerprints_find_the_months_that_differ(spark):
         assert {r["month"] for r in compared_groups(left, right, ["month"]).where("not equal").collect()} == differing
         assert tuple(table_differences(left, right, ["month"]).first()) == expected
         assert tuple(table_differences(left, right, []).first()) == expected
+
+
+def test_rows_with_keys_of_their_own_pass_without_a_sort(spark):
+    # Made-up keys: one occurs three times, null twice, the others once.
+    rows = [(str(i), f"v{i}") for i in range(50)] + [("7", "v1"), ("7", None), (None, "b"), (None, "a")]
+    got = keep_smallest_per_key(spark.createDataFrame(rows, "k string, a string").repartition(3), ["k"], ["a"])
+    expected = {(str(i), f"v{i}", 1) for i in range(50) if i != 7} | {("7", None, 3), (None, "a", 2)}
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(expected, key=str)
+    assert "LeftAnti" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_months_are_written_side_by_side(spark, tmp_path, monkeypatch):
+    seen = []
+    write = DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        seen.append(int(spark.conf.get(OPEN_FILES)))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    before = spark.conf.get(OPEN_FILES)
+    # Made-up rows over more months than a task keeps open at once.
+    rows = spark.range(400).selectExpr("id", "cast(2000 + id % 4 as int) year", "cast(1 + id % 12 as int) month", "cast(id % 40 as int) other")
+    rows = rows.withColumn("year", F.col("year") + F.col("other")).drop("other")
+    for save in (append_months, overwrite_months):
+        save(rows.coalesce(1), str(tmp_path / save.__name__))
+        assert spark.read.parquet(str(tmp_path / save.__name__)).select("id", "year", "month").exceptAll(rows).isEmpty()
+        assert spark.read.parquet(str(tmp_path / save.__name__)).count() == 400
+    assert min(seen) > 0 and spark.conf.get(OPEN_FILES) == before
+
+
+def test_new_rows_are_told_without_shuffling_them(spark):
+    # Made-up transactions: a stored one in the same month, one in another month, and a new one.
+    clean = spark.createDataFrame([("a", 2026, 1, "x"), ("b", 2026, 1, "y"), ("c", 2026, 2, "z")], "txn_id string, year int, month int, merchant string")
+    stored = spark.createDataFrame([("a", 2026, 1), ("b", 2025, 12), ("d", 2026, 1)], "txn_id string, year int, month int")
+    new = new_rows(clean, stored)
+    assert sorted(r["txn_id"] for r in new.collect()) == ["b", "c"]
+    assert new.columns == clean.columns
+    assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
+    assert new_rows(clean, stored.limit(0)).count() == 3
