@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.joins import lookup_join
 from tallylake.plans.curated import debit_credit_totals
+from tallylake.session import ensure_checkpoint_dir
 
 
 def account_statements(monthly: DataFrame, accounts: DataFrame, **join_opts) -> DataFrame:
@@ -104,23 +105,35 @@ def dashboard_totals(fact: DataFrame) -> DataFrame:
     """Totals of the fact table for every choice of month, segment, account type and category.
 
     Each dimension is split by value or taken as a whole, as its ``all_`` column
-    tells, down to one grand total.  Rows first fold to one per customer and
-    combination of values, and only those are repeated for the sixteen choices,
-    so distinct customers stay exact without repeating every transaction.
+    tells, down to one grand total.  Amounts add up from one row per combination
+    of values, of which there are few.  Each combination lists the sixteen groups
+    it belongs to by number; a customer counts once in every group that any of
+    their combinations lists.  So distinct customers are exact, and transactions
+    are neither repeated nor shuffled whole.
     """
-    dims = ["period", "segment", "account_type", "category"]
-    period = F.struct("year", "month").alias("period")
-    base = fact.groupBy(period, "segment", "account_type", "category", "customer_id").agg(
-        F.count(F.lit(1)).alias("txn_count"), *debit_credit_totals()
+    dims = {"all_months": ["year", "month"], "all_segments": ["segment"], "all_account_types": ["account_type"], "all_categories": ["category"]}
+    columns = [c for names in dims.values() for c in names]
+    cells = fact.groupBy(*columns).agg(F.count(F.lit(1)).alias("txn_count"), *debit_credit_totals())
+
+    def group_number(choice: int) -> Column:
+        split = [c for i, names in enumerate(dims.values()) if choice >> i & 1 for c in names]
+        return F.dense_rank().over(Window.orderBy(*(split or [F.lit(0)]))).cast("bigint") * 16 + choice
+
+    ensure_checkpoint_dir(fact.sparkSession)
+    # One row per combination, far fewer than the result has groups' members; kept so that both uses see the same numbers.
+    cells = cells.withColumn("groups", F.array(*map(group_number, range(16)))).checkpoint()
+    choice = F.col("group") % 16
+    is_split = {flag: choice.bitwiseAND(1 << i) > 0 for i, flag in enumerate(dims)}
+    totals = cells.withColumn("group", F.explode("groups")).groupBy("group").agg(
+        F.sum("txn_count").alias("txn_count"), *(F.sum(c).cast("decimal(22,2)").alias(c) for c in ("total_debit", "total_credit")),
+        F.first(F.struct(*columns)).alias("of"),
     )
-    flags = {"period": "all_months", "segment": "all_segments", "account_type": "all_account_types", "category": "all_categories"}
-    sets = [[d for i, d in enumerate(dims) if choice >> i & 1] for choice in range(16)]
-    sums = [F.sum("txn_count").alias("txn_count"), *(F.sum(c).cast("decimal(22,2)").alias(c) for c in ("total_debit", "total_credit"))]
-    whole = [(F.grouping(d) == 1).alias(flags[d]) for d in dims]
-    # A customer's rows fold within each group first; counting customers is then counting rows.
-    per_customer = base.groupingSets([[*s, "customer_id"] for s in sets], *dims, "customer_id").agg(*whole, *sums)
-    groups = per_customer.groupBy(*flags.values(), *dims).agg(F.count(F.lit(1)).alias("customers"), *sums)
-    return groups.select(
-        *flags.values(), "period.year", "period.month", "segment", "account_type", "category",
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"c.{c}")) for c in columns]
+    combined = fact.select("customer_id", *columns).alias("t").join(F.broadcast(cells.select(*columns, "groups").alias("c")), same)
+    groups_of = combined.groupBy("customer_id").agg(F.array_distinct(F.flatten(F.collect_set("c.groups"))).alias("groups"))
+    customers = groups_of.select(F.explode("groups").alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias("customers"))
+    return totals.join(customers, "group").select(
+        *((~split).alias(flag) for flag, split in is_split.items()),
+        *(F.when(is_split[flag], F.col("of")[c]).alias(c) for flag, names in dims.items() for c in names),
         "txn_count", "customers", "total_debit", "total_credit",
     )

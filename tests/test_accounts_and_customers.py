@@ -79,3 +79,31 @@ def test_published_changes_lead_from_the_earlier_to_the_later_fact_table(spark):
     assert {r[0] for r in changes.select("change").distinct().collect()} >= {"insert", "update"}
     assert multiset_differences(apply_changes(earlier, changes, FACT_KEY), L.fact).first()["differences"] == 0
     assert q.publish_fact_changes(spark, folder, since="2026-12-31").count() == 0
+
+
+def test_dashboard_counts_customers_once_without_repeating_transactions(spark):
+    # Made-up transactions; the third one has neither a customer nor a category.
+    fact = fact_rows(spark, [
+        ("t1", "C1", "A1", "2026-01-05", "10.00", "DEBIT", "Rent", "M"),
+        ("t2", "C1", "A1", "2026-02-05", "20.00", "CREDIT", "Food", "M"),
+        ("t3", None, "A2", "2026-01-06", "30.00", "DEBIT", None, "M"),
+        ("t4", "C2", "A3", "2026-01-07", "40.00", "DEBIT", "Rent", "M"),
+    ])
+    totals = plans.dashboard_totals(fact)
+    assert "Expand" not in totals._jdf.queryExecution().executedPlan().toString()
+    by = {
+        (r["all_months"], r["all_categories"], r["month"], r["category"]): (r["txn_count"], r["customers"], r["total_debit"], r["total_credit"])
+        for r in totals.where("all_segments and all_account_types").collect()
+    }
+    assert by == {
+        (True, True, None, None): (4, 3, Decimal("80.00"), Decimal("20.00")),
+        (False, True, 1, None): (3, 3, Decimal("80.00"), Decimal("0.00")),
+        (False, True, 2, None): (1, 1, Decimal("0.00"), Decimal("20.00")),
+        (True, False, None, "Rent"): (2, 2, Decimal("50.00"), Decimal("0.00")),
+        (True, False, None, "Food"): (1, 1, Decimal("0.00"), Decimal("20.00")),
+        (True, False, None, None): (1, 1, Decimal("30.00"), Decimal("0.00")),
+        (False, False, 1, "Rent"): (2, 2, Decimal("50.00"), Decimal("0.00")),
+        (False, False, 2, "Food"): (1, 1, Decimal("0.00"), Decimal("20.00")),
+        (False, False, 1, None): (1, 1, Decimal("30.00"), Decimal("0.00")),
+    }
+    assert totals.count() == 4 * len(by)
