@@ -57,4 +57,5 @@ def int_text(c: str | Column) -> Column:
 def strict_date(c: str | Column) -> Column:
     """Parse text written exactly as yyyy-MM-dd into a real date, else null."""
     c = _col(c)
-    return F.when(c.rlike(DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
+    # With the layout checked, a cast gives the same dates as a pattern in a fraction of the time.
+    return F.when(c.rlike(DATE_TEXT), c.try_cast("date"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators.joins import fits_broadcast
+from tallylake.session import ensure_checkpoint_dir
 
 # Up to this many hashes of repeated keys are broadcast; as plain numbers they take far less than rows.
 MAX_REPEATED = 6_000_000
@@ -35,7 +36,9 @@ def keep_smallest_per_key(
     """
     columns = list(dict.fromkeys([*keys, *order]))
     hashed = df.select(*columns, F.xxhash64(*keys).alias("_hash"))
-    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    ensure_checkpoint_dir(df.sparkSession)
+    # Kept, as it is small and used three times.
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint()
     if not fits_broadcast(repeated, MAX_REPEATED):
         return _smallest(df, keys, order, copies_col)
     alone = hashed.join(F.broadcast(repeated), "_hash", "left_anti").select(*columns, F.lit(1).cast("bigint").alias(copies_col))

@@ -31,6 +31,13 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_by
     return rows <= max_rows and (size or 0) <= max_bytes
 
 
+def is_broadcast(
+    lookup: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, **_
+) -> bool:
+    """Whether ``lookup_join`` with the same options broadcasts ``lookup``, so that the large side stays where it is."""
+    return fits_broadcast(lookup, max_broadcast_rows, max_broadcast_bytes)
+
+
 def hot_key_hashes(df: DataFrame, key_hash: Column, share: float = DEFAULT_HOT_SHARE) -> list[int]:
     """Hashes of all keys with at least ``share`` of the rows, perhaps with some rarer ones.
 

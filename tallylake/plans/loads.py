@@ -21,6 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import is_broadcast
 from tallylake.plans import curated, dimensions, transactions
 from tallylake.plans.validation import outcome_counts, reconcile
 from tallylake.sources import ledger as ledger_table
@@ -29,6 +30,7 @@ from tallylake.sources.lake import (
     MONTHLY_TABLES,
     append_months,
     count_by_month,
+    gathered,
     month_list,
     months_side_by_side,
     overwrite_months,
@@ -203,9 +205,9 @@ def load_batch(
 ) -> tuple:
     """Load all rows of one batch and record the attempt; returns its reconciliation row."""
     chk = transactions.check_transactions(raw, accounts, **join_opts)
-    checked = (screen(chk.checked) if screen else chk.checked).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = transactions.typed_or_text(screen(chk.checked) if screen else chk.checked).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = transactions.clean_transactions(checked)
+        clean, rejected = transactions.split_typed(checked)
         stored = read_table(spark, lake, "transactions")
         of_batch = F.col("ingest_date") == F.lit(ingest_date)
         # Independent of one another; the first one to reach a partition checks it for all.
@@ -214,17 +216,19 @@ def load_batch(
             lambda: outcome_counts(checked),
             lambda: month_list(clean),
             lambda: stored.where(of_batch).count(),
-            lambda: write_quarantine(spark, lake, transactions.rejected_transactions(checked), ingest_date),
+            lambda: write_quarantine(spark, lake, rejected, ingest_date),
         )
         _notify(after_step, ingest_date, "quarantine_written")
         touched = read_months(spark, lake, "transactions", valid_months)
-        new = transactions.new_rows(clean, touched.select("txn_id", "year", "month")).persist(StorageLevel.MEMORY_AND_DISK)
+        new = transactions.new_rows(clean, touched.select("txn_id", "year", "month"))
+        merged = None if new is clean else new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             # An append without rows would still leave a file.
             if not new.isEmpty():
                 append_months(new, table_path(lake, "transactions"))
         finally:
-            new.unpersist()
+            if merged:
+                merged.unpersist()
         _notify(after_step, ingest_date, "data_written")
     finally:
         checked.unpersist()
@@ -328,15 +332,15 @@ def rebuild_months(spark: SparkSession, lake: str, months: list[tuple[int, int]]
     if months:
         accounts = read_table(spark, lake, "accounts")
         txn = read_months(spark, lake, "transactions", months)
-        fact = curated.build_fact(txn, accounts, customers, **join_opts).persist(StorageLevel.MEMORY_AND_DISK)
+        fact = curated.build_fact(txn, accounts, customers, **join_opts)
         write = replace_months_fully if only else overwrite_months
-        try:
-            _check_join(txn, fact)
-            # Named before the write, so that copies of the table notice even a run that stops here.
-            ledger_table.set_built_from(spark, lake, "fact_transactions", uuid.uuid4().hex)
-            write(fact, table_path(lake, "fact_transactions"))
-        finally:
-            fact.unpersist()
+        # Counting reads only the join's keys, which takes less than keeping whole rows for the write.
+        _check_join(txn, fact)
+        # Named before the write, so that copies of the table notice even a run that stops here.
+        ledger_table.set_built_from(spark, lake, "fact_transactions", uuid.uuid4().hex)
+        # Stored rows lie month by month, and a broadcast join leaves them so.
+        in_order = is_broadcast(curated.owned_accounts(accounts, customers, **join_opts), **join_opts)
+        write(fact, table_path(lake, "fact_transactions"), gather=not in_order)
         fact_months = read_months(spark, lake, "fact_transactions", months)
 
         def account_mart() -> None:
@@ -380,10 +384,10 @@ def refresh_after_snapshot(spark: SparkSession, lake: str, **join_opts) -> DataF
     return spark.createDataFrame(report, "year int, month int, fact_rows bigint, changed_rows bigint")
 
 
-def replace_months_fully(df: DataFrame, path: str) -> None:
+def replace_months_fully(df: DataFrame, path: str, gather: bool = True) -> None:
     """Replace a month-partitioned table as a whole (months that became empty disappear)."""
     with months_side_by_side(df.sparkSession):
-        (df.hint("rebalance", "year", "month").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (gathered(df, gather).write.mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy("year", "month").parquet(path))
 
 

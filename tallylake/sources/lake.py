@@ -169,11 +169,16 @@ def append_months(df: DataFrame, path: str) -> None:
         df.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(path)
 
 
-def overwrite_months(df: DataFrame, path: str) -> None:
+def gathered(df: DataFrame, gather: bool = True) -> DataFrame:
+    """Bring the rows of each month together before a write, unless they lie month by month already."""
+    return df.hint("rebalance", "year", "month") if gather else df
+
+
+def overwrite_months(df: DataFrame, path: str, gather: bool = True) -> None:
     """Replace exactly the month partitions present in ``df``; other months stay untouched."""
     with months_side_by_side(df.sparkSession):
         (
-            df.hint("rebalance", "year", "month")
+            gathered(df, gather)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month")
