@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.joins import is_broadcast, lookup_join
 from tallylake.plans import transactions
 from tallylake.plans.loads import clean_account_keys, pending_dates, run_together, write_quarantine
 from tallylake.plans.reports import month_filter
@@ -20,7 +21,7 @@ from tallylake.plans.validation import outcome_counts
 from tallylake.session import ensure_checkpoint_dir
 from tallylake.sources import ledger as ledger_table
 from tallylake.sources.feeds import batch_dates
-from tallylake.sources.lake import append_months, month_list, read_months, read_table, schema_of, table_path
+from tallylake.sources.lake import append_months, gathered, month_list, read_months, read_table, schema_of, table_path
 from tallylake.sources.swap import finish_swaps, replace_partitions
 
 TABLE, STAGE = "current_transactions", "corrections"
@@ -89,6 +90,15 @@ def apply_corrections(
 def _store(spark: SparkSession, lake: str, clean: DataFrame, after_step: Callable[[str], None]) -> list[tuple[int, int]]:
     """Merge one batch's clean rows; returns the months that changed."""
     table = read_table(spark, lake, TABLE)
+    if table.isEmpty():
+        # A batch has each id once, so without stored rows every row is its own latest version.
+        fresh = clean.withColumn("first_ingest_date", F.col("ingest_date")).select(*schema_of(TABLE).names)
+        filled = month_list(fresh)
+        if filled:
+            append_months(fresh, table_path(lake, TABLE))
+        after_step("rows_added")
+        after_step("rows_replaced")
+        return filled
     # Ids and months of the whole table first, which are small to read; whole rows only where an id was found.
     known = month_list(table.select("txn_id", "year", "month").join(clean.select("txn_id"), "txn_id", "left_semi"))
     stored = read_months(spark, lake, TABLE, known).join(clean.select("txn_id"), "txn_id", "left_semi")
@@ -101,8 +111,13 @@ def _store(spark: SparkSession, lake: str, clean: DataFrame, after_step: Callabl
         if appended:
             append_months(put.where(month_filter(appended)), table_path(lake, TABLE))
         after_step("rows_added")
-        kept = read_months(spark, lake, TABLE, rewritten).join(gone.select("txn_id", "year", "month"), ["txn_id", "year", "month"], "left_anti")
-        replace_partitions(spark, lake, TABLE, kept.unionByName(put.where(month_filter(rewritten))), ["year", "month"], rewritten)
+        keys = ["txn_id", "year", "month"]
+        replaced = gone.select(*keys)
+        # Few rows change as a rule; the others then stay month by month, as they are stored.
+        in_order = is_broadcast(replaced)
+        kept = lookup_join(read_months(spark, lake, TABLE, rewritten), replaced, keys, "left_anti").select(*table.columns)
+        changed = gathered(put.where(month_filter(rewritten)), in_order)
+        replace_partitions(spark, lake, TABLE, kept.unionByName(changed), ["year", "month"], rewritten, gather=not in_order)
         after_step("rows_replaced")
     finally:
         settled.unpersist()

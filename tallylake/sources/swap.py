@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.sources.lake import read_table, replace_table, schema_of, table_path
+from tallylake.sources.lake import months_side_by_side, read_table, replace_table, schema_of, table_path
 
 
 def remove_folder(spark: SparkSession, path: str) -> None:
@@ -23,15 +23,17 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
-def replace_partitions(spark: SparkSession, lake: str, table: str, rows: DataFrame, keys: list[str], parts: list[tuple]) -> None:
+def replace_partitions(spark: SparkSession, lake: str, table: str, rows: DataFrame, keys: list[str], parts: list[tuple], gather: bool = True) -> None:
     """Replace the partitions ``parts`` (values of ``keys``) of a table by ``rows``, all of which lie in them.
 
-    A partition without rows is left empty.
+    A partition without rows is left empty.  Without ``gather``, rows are written
+    as they lie, for rows that come partition by partition already.
     """
     if not parts:
         return
     aside = f"{lake.rstrip('/')}/state/aside/{table}-{uuid.uuid4().hex}"
-    rows.hint("rebalance", *keys).write.partitionBy(*keys).parquet(aside)
+    with months_side_by_side(spark):
+        (rows.hint("rebalance", *keys) if gather else rows).write.partitionBy(*keys).parquet(aside)
     folders = ["/".join(f"{k}={v}" for k, v in zip(keys, part, strict=True)) for part in parts]
     _note(spark, lake, [(table, aside, keys, folders)])
     finish_swaps(spark, lake)
@@ -44,7 +46,9 @@ def finish_swaps(spark: SparkSession, lake: str) -> None:
     for table, aside, keys, folders in found:
         rows = spark.read.schema(schema_of(table)).parquet(aside) if _has_files(spark, aside) else read_table(spark, lake, table).limit(0)
         path = table_path(lake, table)
-        rows.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+        # The files set aside hold one partition each, so their rows need no gathering.
+        with months_side_by_side(spark):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
         filled = {"/".join(f"{k}={v}" for k, v in zip(keys, r, strict=True)) for r in rows.select(*keys).distinct().collect()}
         for folder in set(folders) - filled:
             replace_table(rows.drop(*keys).limit(0), f"{path}/{folder}")
