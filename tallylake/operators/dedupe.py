@@ -14,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import fits_broadcast
+from tallylake.operators.joins import DEFAULT_BROADCAST_HASHES, fits_broadcast
 from tallylake.session import ensure_checkpoint_dir
 
-# Up to this many hashes of repeated keys are broadcast; as plain numbers they take far less than rows.
-MAX_REPEATED = 6_000_000
+# Up to this many hashes of repeated keys are broadcast.
+MAX_REPEATED = DEFAULT_BROADCAST_HASHES
 
 
 def keep_smallest_per_key(

@@ -15,9 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
+from tallylake.session import ensure_checkpoint_dir
+
 # Lookup tables up to this many rows and bytes are broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 << 20
+# Up to this many hashes of keys are broadcast; as plain numbers they take far less than rows.
+DEFAULT_BROADCAST_HASHES = 6_000_000
 # A key with at least this share of the large side's rows counts as hot.
 DEFAULT_HOT_SHARE = 0.005
 
@@ -104,8 +108,18 @@ def flag_missing_key(
     """Add boolean ``flag_col``: true when ``key`` is null or absent from ``known``.
 
     Every input row is kept exactly once; ``known`` must be unique on ``key``.  Further options are those of ``lookup_join``.
+    Missing keys are exceptions as a rule: when ``known`` is too large to
+    broadcast, the keys of ``df`` are reduced to the missing ones and these are
+    broadcast, so that only keys are shuffled.
     """
     marker = "_known_" + flag_col
+    if not is_broadcast(known.select(key), **join_opts):
+        ensure_checkpoint_dir(df.sparkSession)
+        used = df.select(key).where(F.col(key).isNotNull()).distinct()
+        missing = used.join(known.select(key).hint("shuffle_merge"), key, "left_anti").checkpoint()
+        if is_broadcast(missing, **join_opts):
+            joined = df.join(F.broadcast(missing.withColumn(marker, F.lit(False))), key, "left")
+            return joined.withColumn(flag_col, F.col(key).isNull() | F.col(marker).isNotNull()).drop(marker)
     known_keys = known.select(key).withColumn(marker, F.lit(True))
     joined = lookup_join(df, known_keys, key, "left", **join_opts)
     return joined.withColumn(flag_col, F.col(marker).isNull()).drop(marker)

@@ -71,6 +71,15 @@ def test_flag_missing_key_keeps_every_row(spark):
     assert got == [("", True), ("A1", False), ("A1", False), ("A9", True)]
 
 
+def test_missing_keys_are_flagged_without_shuffling_the_rows(spark):
+    # More known keys than may be broadcast, but few that are missing.
+    df = spark.range(200).select(F.when(F.col("id") % 10 > 0, F.col("id") % 50).alias("key"), "id")
+    known = spark.range(3, 50).withColumnRenamed("id", "key")
+    got = flag_missing_key(df, known, "key", "bad", max_broadcast_rows=10)
+    assert {r["id"]: r["bad"] for r in got.collect()} == {i: i % 10 == 0 or i % 50 < 3 for i in range(200)}
+    assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprints_find_the_months_that_differ(spark):
     cols = "month int, a string, b string"
     rows = [(1, "x", None), (1, "x", None), (2, "x", "y"), (2, "y", "x"), (None, "n", "n")]
@@ -129,3 +138,17 @@ def test_new_rows_are_told_without_shuffling_them(spark):
     assert new.columns == clean.columns
     assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
     assert new_rows(clean, stored.limit(0)).count() == 3
+
+
+def test_new_rows_of_large_batches_are_told_by_their_keys(spark):
+    stored = spark.range(0, 300, 2).select(F.col("id").cast("string").alias("txn_id"), F.lit(2026).alias("year"), F.lit(1).alias("month"))
+    for first, new_ids in ((0, range(1, 100, 2)), (290, [*range(291, 300, 2), *range(300, 390)])):
+        clean = spark.range(first, first + 100).select(
+            F.col("id").cast("string").alias("txn_id"), F.lit(2026).alias("year"), F.lit(1).alias("month"), F.col("id").alias("amount")
+        )
+        # Keys as hashes, then as they are with few and with many new ones.
+        for bounds in ((60, 1000), (60, 10), (5, 10), (0, 0)):
+            new = new_rows(clean, stored, *bounds)
+            assert sorted(r["amount"] for r in new.collect()) == list(new_ids)
+            if bounds == (60, 1000):
+                assert "SortMergeJoin" not in new._jdf.queryExecution().executedPlan().toString()
