@@ -339,8 +339,10 @@ def rebuild_months(spark: SparkSession, lake: str, months: list[tuple[int, int]]
         # Named before the write, so that copies of the table notice even a run that stops here.
         ledger_table.set_built_from(spark, lake, "fact_transactions", uuid.uuid4().hex)
         # Stored rows lie month by month, and a broadcast join leaves them so.
-        in_order = is_broadcast(curated.owned_accounts(accounts, customers, **join_opts), **join_opts)
-        write(fact, table_path(lake, "fact_transactions"), gather=not in_order)
+        if not is_broadcast(curated.owned_accounts(accounts, customers, **join_opts), **join_opts):
+            # Just shuffled by account, rows are not shuffled again by month; few tasks write few files per month.
+            fact = fact.coalesce(4 * spark.sparkContext.defaultParallelism)
+        write(fact, table_path(lake, "fact_transactions"), gather=False)
         fact_months = read_months(spark, lake, "fact_transactions", months)
 
         def account_mart() -> None:
