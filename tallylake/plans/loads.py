@@ -21,7 +21,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallylake.operators.joins import is_broadcast
 from tallylake.plans import curated, dimensions, transactions
 from tallylake.plans.validation import outcome_counts, reconcile
 from tallylake.sources import ledger as ledger_table
@@ -33,6 +32,7 @@ from tallylake.sources.lake import (
     gathered,
     month_list,
     months_side_by_side,
+    needs_gathering,
     overwrite_months,
     read_months,
     read_table,
@@ -223,9 +223,10 @@ def load_batch(
         new = transactions.new_rows(clean, touched.select("txn_id", "year", "month"))
         merged = None if new is clean else new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            rows = new.count() if merged else outcome["valid"]
             # An append without rows would still leave a file.
-            if not new.isEmpty():
-                append_months(new, table_path(lake, "transactions"))
+            if rows:
+                append_months(new, table_path(lake, "transactions"), needs_gathering(spark, rows, len(valid_months)))
         finally:
             if merged:
                 merged.unpersist()
@@ -338,10 +339,7 @@ def rebuild_months(spark: SparkSession, lake: str, months: list[tuple[int, int]]
         _check_join(txn, fact)
         # Named before the write, so that copies of the table notice even a run that stops here.
         ledger_table.set_built_from(spark, lake, "fact_transactions", uuid.uuid4().hex)
-        # Stored rows lie month by month, and a broadcast join leaves them so.
-        if not is_broadcast(curated.owned_accounts(accounts, customers, **join_opts), **join_opts):
-            # Just shuffled by account, rows are not shuffled again by month; few tasks write few files per month.
-            fact = fact.coalesce(4 * spark.sparkContext.defaultParallelism)
+        # Stored rows lie month by month or in few tasks, and those joined by account are not shuffled again.
         write(fact, table_path(lake, "fact_transactions"), gather=False)
         fact_months = read_months(spark, lake, "fact_transactions", months)
 

@@ -159,19 +159,34 @@ def months_side_by_side(spark: SparkSession, months: int = 32) -> Iterator[None]
         spark.conf.set(OPEN_FILES, before)
 
 
-def append_months(df: DataFrame, path: str) -> None:
-    """Append rows into ``year=/month=`` folders; existing files are never rewritten.
-
-    The rebalance hint lets adaptive execution split a large month into
-    several right-sized files instead of one task per month.
-    """
+def append_months(df: DataFrame, path: str, gather: bool = True) -> None:
+    """Append rows into ``year=/month=`` folders; existing files are never rewritten."""
     with months_side_by_side(df.sparkSession):
-        df.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(path)
+        gathered(df, gather).write.mode("append").partitionBy("year", "month").parquet(path)
+
+
+# Rows that a file should hold on average when rows are written where they lie; smaller files cost more time than gathering saves.
+MIN_ROWS_PER_FILE = 40_000
+
+
+def _writing_tasks(spark: SparkSession) -> int:
+    return 2 * spark.sparkContext.defaultParallelism
+
+
+def needs_gathering(spark: SparkSession, rows: int, months: int) -> bool:
+    """Whether so many rows of so many months would end in needlessly small files if written where they lie."""
+    return rows < MIN_ROWS_PER_FILE * months * _writing_tasks(spark)
 
 
 def gathered(df: DataFrame, gather: bool = True) -> DataFrame:
-    """Bring the rows of each month together before a write, unless they lie month by month already."""
-    return df.hint("rebalance", "year", "month") if gather else df
+    """Bring the rows of each month together before a write, or leave them where they lie.
+
+    Gathering shuffles whole rows; the rebalance hint lets adaptive execution
+    split a large month into several right-sized files instead of one task per
+    month.  Otherwise each task writes a file for every month it holds, and few
+    tasks keep these files few.
+    """
+    return df.hint("rebalance", "year", "month") if gather else df.coalesce(_writing_tasks(df.sparkSession))
 
 
 def overwrite_months(df: DataFrame, path: str, gather: bool = True) -> None:
