@@ -18,7 +18,8 @@ def account_statements(monthly: DataFrame, accounts: DataFrame, **join_opts) ->
     with what the next one opens with.  Months without transactions have no
     statement.
     """
-    totals = monthly.groupBy("account_id", "year", "month").agg(
+    # Dealt out by account once, rows are not shuffled again by the window below.
+    totals = monthly.repartition("account_id").groupBy("account_id", "year", "month").agg(
         F.sum("txn_count").alias("txn_count"), *(F.sum(c).cast("decimal(22,2)").alias(c) for c in ("total_debit", "total_credit"))
     )
     rows = lookup_join(totals, accounts.select("account_id", "customer_id", "balance"), "account_id", "inner", **join_opts)

@@ -42,6 +42,14 @@ def test_statements_are_worked_back_from_the_balance(spark):
     ]
 
 
+def test_statements_shuffle_monthly_totals_once(spark):
+    day, amount = dt.date(2026, 7, 3), Decimal("30.00")
+    totals = spark.createDataFrame([("A1", "C1", "Savings", "ACTIVE", 1, amount, amount, day, day, 2026, 7)], schema_of("account_totals_monthly"))
+    accounts = spark.createDataFrame([("A1", "C1", Decimal("100.00"))], "account_id string, customer_id string, balance decimal(14,2)")
+    plan = plans.account_statements(totals, accounts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_a_missing_month_ends_a_series_of_payments(spark):
     days = ["2025-11-01", "2025-12-05", "2026-01-02", "2026-01-30", "2026-03-01", "2026-04-01", "2026-05-01"]
     rows = [(f"T{i}", "C1", "A1", d, "10.00", "DEBIT", "Rent", "Hall" if i % 2 else "HALL") for i, d in enumerate(days)]
