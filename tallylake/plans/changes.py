@@ -17,13 +17,12 @@ def row_changes(earlier: DataFrame, later: DataFrame, key: list[str]) -> DataFra
 
     Both hold at most one row per ``key``.  ``change`` names the kind; the other
     columns hold the later values, or the earlier ones of a deleted row.  Null
-    equals null.  Both states meet in one shuffle on the key.
+    equals null, except in a key, which has no nulls.  Both states meet in one join on the key.
     """
     rest = [c for c in later.columns if c not in key]
-    old = earlier.select(*key, F.struct(*rest).alias("old"), F.lit(None).alias("new"))
-    new = later.select(*key, F.lit(None).alias("old"), F.struct(*rest).alias("new"))
     # Structs of nulls are not null themselves, so a missing side stays telling.
-    both = old.unionByName(new).groupBy(*key).agg(F.first("old", True).alias("old"), F.first("new", True).alias("new"))
+    old, new = earlier.select(*key, F.struct(*rest).alias("old")), later.select(*key, F.struct(*rest).alias("new"))
+    both = old.join(new, key, "full")
     change = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
     return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
         change.alias("change"), F.coalesce("new", "old").alias("now"), *key

@@ -547,6 +547,6 @@ def publish_fact_changes(spark, folder, since: str = "2026-07-01"):
     L = _layers(spark, folder)
     known = (feed.where(F.col("ingest_date") <= since) for feed in (L.txn_feed, L.account_feed, L.customer_feed, L.trade_feed))
     earlier = new_lake(spark, "earlier")
-    overwrite_months(FeedLayers(*known).fact, table_path(earlier, "fact_transactions"))
+    overwrite_months(FeedLayers(*known).fact, table_path(earlier, "fact_transactions"), gather=False)
     lake, _ = shared_lake(spark, folder)
     return changes.publish_fact_changes(spark, earlier, lake)

@@ -78,6 +78,12 @@ def test_row_changes_turn_one_state_into_the_other(spark):
     assert multiset_differences(apply_changes(before, changes, ["k"]), after).first()["differences"] == 0
 
 
+def test_row_changes_do_not_sort_rows_before_they_are_shuffled(spark):
+    state = spark.range(3).selectExpr("id k", "cast(id as string) a")
+    plan = row_changes(state, state.where("k > 0"), ["k"])._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_published_changes_lead_from_the_earlier_to_the_later_fact_table(spark):
     folder = data_dir("sf0.001")
     changes = q.publish_fact_changes(spark, folder)
